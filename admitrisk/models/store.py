@@ -1,0 +1,20 @@
+"""Saving and loading fitted encoders and models so a later job scores people identically."""
+
+from __future__ import annotations
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.pipeline import Pipeline
+
+
+def fit_pipeline(stages, train):
+    """Fit encoder and classifier together so they are saved as one unit."""
+    return Pipeline(stages=list(stages)).fit(train)
+
+
+def save_model(model, path: str) -> None:
+    """Save an MLlib model or pipeline, replacing an earlier copy at ``path``."""
+    model.write().overwrite().save(path)
+
+
+def load_pipeline(path: str) -> PipelineModel:
+    return PipelineModel.load(path)

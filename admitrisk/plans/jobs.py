@@ -373,3 +373,177 @@ def random_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded random score per validation person (iteration 1)."""
     _, training = _training(spark, data_dir)
     return random_scores(validation_rows(training.data), seed=DEFAULT.split_seed, iteration=1)
+
+
+# ------------------------------------------------------------------- model jobs
+
+def _log_folder(spark: SparkSession, data_dir: str) -> str:
+    """Run logs live in one folder per input folder, so run ids keep rising across runs."""
+    return keyed_folder(spark, "experiment_logs", data_dir)
+
+
+def _scores(spark: SparkSession, data_dir: str, names) -> tuple[TrainingSet, dict[str, DataFrame]]:
+    from admitrisk.plans.experiment import validation_scores
+    _, training = _training(spark, data_dir)
+    return training, validation_scores(training, names, DEFAULT)
+
+
+def experiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the five classifiers on development people, score validation people and log the run."""
+    from admitrisk.plans.experiment import run_experiment
+    _, training = _training(spark, data_dir)
+    return run_experiment(training, _log_folder(spark, data_dir), DEFAULT).results
+
+
+def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-forest probabilities of hospitalisation for validation people."""
+    return _scores(spark, data_dir, ["random_forest"])[1]["random_forest"]
+
+
+def gaussian_nb_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian naive Bayes probabilities for validation people."""
+    return _scores(spark, data_dir, ["gaussian_nb"])[1]["gaussian_nb"]
+
+
+def linear_svm_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear SVM labels for validation people."""
+    return _scores(spark, data_dir, ["linear_svm"])[1]["linear_svm"]
+
+
+def perceptron_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perceptron labels for validation people."""
+    return _scores(spark, data_dir, ["perceptron"])[1]["perceptron"]
+
+
+def rbf_svm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrated radial-kernel SVM probabilities for validation people."""
+    return _scores(spark, data_dir, ["rbf_svm"])[1]["rbf_svm"]
+
+
+def lda_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-class linear discriminant probabilities for validation people."""
+    return _scores(spark, data_dir, ["lda"])[1]["lda"]
+
+
+def model_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gains curves of the scoring models, the random score, the baseline score and the label."""
+    training, scores = _scores(spark, data_dir, ["random_forest", "gaussian_nb", "rbf_svm"])
+    wide = _validation_wide(training)
+    for name, s in scores.items():
+        wide = wide.join(s.select("mrn", F.col("score").alias(name)), "mrn", "left")
+    wide = wide.join(random_scores(validation_rows(training.data), seed=DEFAULT.split_seed, iteration=1),
+                     "mrn", "left")
+    return gains_curve(unpivot_scores(wide)).select("classifier", "num_examined", "num_detected")
+
+
+def _forest(spark: SparkSession, data_dir: str):
+    from admitrisk.models.classifiers import label_column, random_forest
+    from admitrisk.operators.encoding import development_rows
+    _, training = _training(spark, data_dir)
+    train = development_rows(label_column(training.data))
+    return training, random_forest(seed=1, trees=DEFAULT.forest_trees, max_depth=DEFAULT.forest_max_depth).fit(train)
+
+
+def importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vocabulary token with its forest importance and rank; also written as a CSV file."""
+    from admitrisk.operators.ranking import ordered_positions
+    from admitrisk.plans.experiment import forest_importances
+    from admitrisk.sources.files import csv_sink
+    training, forest = _forest(spark, data_dir)
+    imp = forest_importances(forest, training.vocab)
+    ranked = ordered_positions(imp, [], [F.col("importance").desc(), F.col("feature").asc()], position_col="rank")
+    ranked = materialize(ranked.select("feature", "importance", F.col("rank").cast("int")))
+    csv_sink(ranked, f"{run_folder(spark, 'importances')}/feature_importances_csv")
+    return ranked
+
+
+def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five tokens most important to the forest."""
+    from admitrisk.plans.experiment import forest_importances
+    training, forest = _forest(spark, data_dir)
+    imp = forest_importances(forest, training.vocab)
+    top = imp.orderBy(F.col("importance").desc(), F.col("feature").asc()).limit(5)
+    return preview(top, [F.col("importance").desc(), F.col("feature").asc()], 5).select(
+        F.col("position").cast("int").alias("rank"), "feature", "importance")
+
+
+def label_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace each person's features by their label; a forest must then score every validation person right."""
+    from admitrisk.models.classifiers import label_column, random_forest
+    from admitrisk.operators.encoding import development_rows, token_encoder, vocabulary, vocabulary_list
+    _, training = _training(spark, data_dir)
+    leaked = label_column(training.data.select(
+        "mrn", "hospitalized", "portion", F.array(F.col("hospitalized").cast("string")).alias("tokens")))
+    vocab = vocabulary(leaked.select(F.explode("tokens").alias("token")))
+    encoded = token_encoder(vocabulary_list(vocab)).transform(leaked)
+    model = random_forest(seed=1, trees=DEFAULT.forest_trees, max_depth=DEFAULT.forest_max_depth).fit(
+        development_rows(encoded))
+    scored = model.transform(validation_rows(encoded))
+    return scored.agg(
+        F.count(F.lit(1)).alias("test_n"),
+        F.count_if(F.col("prediction") == F.col("label")).alias("correct")).withColumn(
+        "accuracy", F.col("correct") / F.col("test_n"))
+
+
+def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the encoder and forest as one pipeline, reload it, and score validation people both ways."""
+    from pyspark.ml.functions import vector_to_array
+    from admitrisk.models.classifiers import label_column, random_forest
+    from admitrisk.models.store import fit_pipeline, load_pipeline, save_model
+    from admitrisk.operators.encoding import development_rows
+    _, training = _training(spark, data_dir)
+    data = label_column(training.data.drop("features"))
+    pipeline = fit_pipeline([training.encoder, random_forest(seed=1, trees=DEFAULT.forest_trees,
+                                                             max_depth=DEFAULT.forest_max_depth)],
+                            development_rows(data))
+    path = f"{run_folder(spark, 'model_store')}/forest_pipeline"
+    save_model(pipeline, path)
+    reloaded = load_pipeline(path)
+    val = validation_rows(data)
+    before = pipeline.transform(val).select("mrn", vector_to_array("probability")[1].alias("score_before"))
+    after = reloaded.transform(val).select("mrn", vector_to_array("probability")[1].alias("score_after"))
+    return before.join(after, "mrn", "inner")
+
+
+def results_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the model-free scorers' metrics for a new run to the results log; return that run's rows."""
+    from admitrisk.plans.experiment import RESULT_COLUMNS, register_run
+    from admitrisk.sources.files import table_append
+    _, training = _training(spark, data_dir)
+    folder = _log_folder(spark, data_dir)
+    run = register_run(spark, f"{folder}/ml_runs")
+    preds = threshold_predictions(unpivot_scores(_validation_wide(training)))
+    stats = split_counts(training.data)
+    train_n = stats.where(F.col("portion") == "development").select(
+        F.col("n").alias("training_n"), F.col("n_hosp").alias("training_hosp"))
+    test_hosp = stats.where(F.col("portion") == "validation").select(F.col("n_hosp").alias("test_hosp"))
+    rows = (confusion_matrix(preds).crossJoin(train_n).crossJoin(test_hosp)
+            .withColumn("run_id", F.lit(run).cast("bigint")).withColumn("iteration", F.lit(1))
+            .select(*RESULT_COLUMNS))
+    table_append(rows, f"{folder}/ml_results")
+    return spark.read.parquet(f"{folder}/ml_results").where(F.col("run_id") == run).select(*RESULT_COLUMNS)
+
+
+def predictions_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append one score per validation person and model-free scorer for a new run; return that run's rows."""
+    from admitrisk.plans.experiment import register_run
+    from admitrisk.sources.files import table_append
+    _, training = _training(spark, data_dir)
+    folder = _log_folder(spark, data_dir)
+    run = register_run(spark, f"{folder}/ml_runs")
+    rows = unpivot_scores(_validation_wide(training)).select(
+        "mrn", F.lit(run).cast("bigint").alias("run_id"), F.lit(1).alias("iteration"), "classifier", "prediction")
+    table_append(rows, f"{folder}/ml_predictions", partition_by=("run_id",))
+    logged = spark.read.parquet(f"{folder}/ml_predictions").where(F.col("run_id") == run)
+    return logged.select("mrn", F.col("run_id").cast("bigint"), "iteration", "classifier", "prediction")
+
+
+def score_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the wide validation score table as CSV with a header and read it back with its schema."""
+    from admitrisk.sources.files import csv_sink, csv_source
+    _, training = _training(spark, data_dir)
+    wide = _validation_wide(training)
+    path = f"{run_folder(spark, 'scores')}/scores_csv"
+    csv_sink(wide, path)
+    csv_sink(wide, path)
+    return csv_source(spark, path, wide.schema)
