@@ -134,7 +134,7 @@ def run_experiment(training: TrainingSet, folder: str, config: StudyConfig = Stu
                 wide = wide.join(s, "mrn", "left")
             wide = wide.join(random_scores(people, seed=config.split_seed, iteration=iteration), "mrn", "left")
             csv_sink(wide, f"{folder}/scores_csv")
-            long = scores_unpivot(wide, ids=("mrn",), skip=SCORE_SKIP).select(
+            long = scores_unpivot(wide, ids=("mrn",), skip=(*SCORE_SKIP, "perfect")).select(
                 "mrn", F.lit(run).cast("bigint").alias("run_id"), F.lit(iteration).alias("iteration"),
                 "classifier", "prediction")
             table_append(long, f"{folder}/ml_predictions", partition_by=("run_id",))
