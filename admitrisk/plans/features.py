@@ -31,7 +31,7 @@ FEATURE_SCHEMA = T.StructType([
 ])
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("run_key", T.StringType()), T.StructField("feature_type", T.StringType()),
-    T.StructField("rows", T.LongType()), T.StructField("written_at", T.TimestampType()),
+    T.StructField("written_at", T.TimestampType()),
 ])
 
 
@@ -81,8 +81,7 @@ def write_features(extracts: dict[str, DataFrame], target: str, run_key: str) ->
         part = extracts[ftype].select(*FEATURE_COLUMNS)
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("feature_type").parquet(target))
-        written = spark.read.schema(FEATURE_SCHEMA).parquet(target).where(F.col("feature_type") == ftype).count()
-        record = spark.createDataFrame([(run_key, ftype, written, dt.datetime.now())], PROGRESS_SCHEMA)
+        record = spark.createDataFrame([(run_key, ftype, dt.datetime.now())], PROGRESS_SCHEMA)
         table_append(record, progress_path)
     return read_features(spark, target)
 
