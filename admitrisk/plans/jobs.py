@@ -547,3 +547,23 @@ def score_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     csv_sink(wide, path)
     csv_sink(wide, path)
     return csv_source(spark, path, wide.schema)
+
+
+def model_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share hospitalised among each scorer's top 100 validation people, models and baselines together."""
+    training, scores = _scores(spark, data_dir, ["random_forest", "gaussian_nb", "rbf_svm", "lda"])
+    wide = _validation_wide(training)
+    for name, s in scores.items():
+        wide = wide.join(s.select("mrn", F.col("score").alias(name)), "mrn", "left")
+    wide = wide.join(random_scores(validation_rows(training.data), seed=DEFAULT.split_seed, iteration=1),
+                     "mrn", "left")
+    return top_k_precision(unpivot_scores(wide), DEFAULT.top_k)
+
+
+def feature_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, people and distinct codes per feature type of the extracted feature table."""
+    _, features = _features(spark, data_dir)
+    return features.groupBy("feature_type").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("mrn").alias("people"),
+        F.countDistinct("feature_code").alias("codes"),
+        F.count_if(F.col("feature_code").isNull()).alias("missing_codes"))

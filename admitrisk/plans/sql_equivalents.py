@@ -389,3 +389,8 @@ RANDOM_BASELINE = f"WITH {_TRAINING} SELECT mrn, {_uniform('890:1')} AS random F
 SCORE_CSV_ROUNDTRIP = f"WITH {_TRAINING} SELECT mrn, hospitalized, portion, baseline_risk, perfect FROM validation_wide"
 
 FEATURE_APPEND = FEATURE_EXTRACT
+
+FEATURE_TYPE_SUMMARY = f"""WITH {_FEATURES}
+SELECT feature_type, count(*) AS rows, count(DISTINCT mrn) AS people, count(DISTINCT feature_code) AS codes,
+       count(*) FILTER (WHERE feature_code IS NULL) AS missing_codes
+FROM features GROUP BY feature_type"""

@@ -1,0 +1,7 @@
+"""Streaming entry points.
+
+The study is a batch design: registry months, stay windows and feature windows
+are fixed date ranges over stored tables, and a monthly refresh is a batch job
+per index month (``admitrisk.plans.cohort.rolling_cohort_counts``).  Nothing here
+needs a stream.
+"""
