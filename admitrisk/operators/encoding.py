@@ -16,15 +16,17 @@ def feature_label_join(features: DataFrame, cohort: DataFrame) -> DataFrame:
             .withColumn("token", feature_token("feature_type", "feature_code")))
 
 
-def person_sequence(tokens: DataFrame) -> DataFrame:
+def person_sequence(features: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
     """Each person's tokens ordered by date, type and code (NULL code first), repeats kept.
 
     Identical (person, date, type, code) rows give identical tokens, so they are
-    counted first; only the counts of distinct entries are gathered per person
-    and expanded afterwards.
+    counted first, with map-side combining; only the counted entries are joined
+    to the cohort and gathered per person, and expanded afterwards.
     """
-    counted = tokens.groupBy("mrn", "feature_date", "feature_type", "feature_code").agg(
+    counted = features.groupBy("mrn", "feature_date", "feature_type", "feature_code").agg(
         F.count(F.lit(1)).cast("int").alias("_c"))
+    if cohort is not None:
+        counted = counted.join(cohort.select("mrn"), "mrn", "left_semi")
     entries = F.sort_array(F.collect_list(F.struct("feature_date", "feature_type", "feature_code", "_c")))
     seq = F.flatten(F.transform(F.col("_e"), lambda e: F.array_repeat(
         feature_token(e["feature_type"], e["feature_code"]), e["_c"])))
@@ -33,9 +35,14 @@ def person_sequence(tokens: DataFrame) -> DataFrame:
             .withColumn("n", F.size("tokens")))
 
 
-def person_tokens(tokens: DataFrame) -> DataFrame:
-    """Distinct (person, token) pairs; order and repeats do not matter to a binary encoding."""
-    return tokens.select("mrn", "token").distinct()
+def person_tokens(features: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
+    """Distinct (person, token) pairs of cohort members; order and repeats do not matter to a binary encoding.
+
+    Pairs are made distinct before the cohort join, so the join moves one row
+    per pair instead of one per feature row.
+    """
+    pairs = features.select("mrn", feature_token("feature_type", "feature_code").alias("token")).distinct()
+    return pairs if cohort is None else pairs.join(cohort.select("mrn"), "mrn", "left_semi")
 
 
 def vocabulary(pairs: DataFrame, token_col: str = "token") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from admitrisk.functions.dates import study_windows
 from admitrisk.functions.tokens import token_ngrams
 from admitrisk.operators.cohort import excluded_code, last_per_person, outcome_join, outcome_label, rows_per_person
-from admitrisk.operators.encoding import feature_label_join, person_sequence, validation_rows
+from admitrisk.operators.encoding import person_sequence, validation_rows
 from admitrisk.operators.evaluation import (
     gains_curve,
     gains_head as gains_head_points,
@@ -281,7 +281,7 @@ def feature_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's tokens in date, type and code order, repeats kept."""
     built, features = _features(spark, data_dir)
-    return person_sequence(feature_label_join(features, built.cohort))
+    return person_sequence(features, built.cohort)
 
 
 def person_token_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:

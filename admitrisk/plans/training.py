@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from admitrisk.operators.encoding import (
     development_rows,
-    feature_label_join,
     multi_hot,
     person_tokens,
     token_encoder,
@@ -43,8 +42,7 @@ def build_training_set(features: DataFrame, cohort: DataFrame, vocabulary_from:
     the published design) or over development members only (``'development'``);
     tokens outside it are ignored.  Only the vocabulary reaches the driver.
     """
-    tokens = feature_label_join(features, cohort)
-    pairs = person_tokens(tokens)
+    pairs = materialize(person_tokens(features, cohort))
     fit_pairs = pairs
     if vocabulary_from == "development":
         fit_pairs = pairs.join(development_rows(cohort).select("mrn"), "mrn", "left_semi")

@@ -120,11 +120,11 @@ def test_sequence_vocabulary_and_vectors(spark):
         ("p1", dt.date(2016, 3, 1), "rx", "2"), ("p1", dt.date(2016, 2, 1), "dx", "1"),
         ("p1", dt.date(2016, 4, 1), "rx", "2"), ("p2", dt.date(2016, 2, 1), "dx", "1"),
         ("p2", dt.date(2016, 2, 1), "dx", None),
-    ], "mrn string, feature_date date, feature_type string, feature_code string").withColumn(
-        "token", F.concat("feature_type", F.lit(":"), F.coalesce("feature_code", F.lit(""))))
-    seq = {r.mrn: r.tokens for r in person_sequence(feats).collect()}
+    ], "mrn string, feature_date date, feature_type string, feature_code string")
+    cohort = spark.createDataFrame([("p1",), ("p2",)], "mrn string")
+    seq = {r.mrn: r.tokens for r in person_sequence(feats, cohort).collect()}
     assert seq == {"p1": ["dx:1", "rx:2", "rx:2"], "p2": ["dx:", "dx:1"]}
-    pairs = person_tokens(feats)
+    pairs = person_tokens(feats, cohort)
     vocab = vocabulary(pairs)
     assert sorted((r.feature, r.idx) for r in vocab.collect()) == [("dx:", 0), ("dx:1", 1), ("rx:2", 2)]
     vec = {r.mrn: r.indices for r in multi_hot(pairs, vocab).collect()}
