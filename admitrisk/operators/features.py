@@ -7,7 +7,6 @@ code, result).  Text is cut to the table's fixed widths after it is built.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -145,7 +144,3 @@ def drug_code_translate(pharmacy: DataFrame, crosswalk: DataFrame) -> DataFrame:
     coded = crosswalk_join(pharmacy, crosswalk, "ndc", "rxn_rxcui", "drug_code")
     return coded.select("mrn", "rxdate", "ndc", "drug_code", F.col("_mapped").alias("mapped"))
 
-
-def feature_types_present(features: DataFrame) -> Sequence[str]:
-    """Distinct feature types of a feature table (a small aggregate)."""
-    return [r[0] for r in features.select("feature_type").distinct().collect()]

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from admitrisk.workspace import materialize
+
 
 def ordered_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                       value_col: str | None = None, *, position_col: str = "position",
@@ -28,11 +30,15 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[
     row count is added.  The per-range totals table has at most
     ``num_ranges x groups`` rows, so joining it back is cheap as long as the
     number of groups is small; the data itself is never gathered by group.
+    The range-partitioned rows are checkpointed, so this function runs a job.
     """
     spark = df.sparkSession
     parts = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = [F.col(g) for g in group_cols]
-    ranged = df.repartitionByRange(parts, *groups, *order).withColumn("_range", F.spark_partition_id())
+    # Materialised once: the totals and the positions must see the same ranges,
+    # and neither should recompute the input.
+    ranged = materialize(
+        df.repartitionByRange(parts, *groups, *order).withColumn("_range", F.spark_partition_id()))
 
     aggs = [F.count(F.lit(1)).alias("_n")]
     if value_col is not None:

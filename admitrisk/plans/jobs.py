@@ -513,11 +513,12 @@ def results_log(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _log_folder(spark, data_dir)
     run = register_run(spark, f"{folder}/ml_runs")
     preds = threshold_predictions(unpivot_scores(_validation_wide(training)))
-    stats = split_counts(training.data)
-    train_n = stats.where(F.col("portion") == "development").select(
-        F.col("n").alias("training_n"), F.col("n_hosp").alias("training_hosp"))
-    test_hosp = stats.where(F.col("portion") == "validation").select(F.col("n_hosp").alias("test_hosp"))
-    rows = (confusion_matrix(preds).crossJoin(train_n).crossJoin(test_hosp)
+    stats = {r.portion: r for r in split_counts(training.data).collect()}
+    train, test = stats.get("development"), stats.get("validation")
+    rows = (confusion_matrix(preds)
+            .withColumn("training_n", F.lit(train.n if train else 0).cast("bigint"))
+            .withColumn("training_hosp", F.lit(train.n_hosp if train else 0).cast("bigint"))
+            .withColumn("test_hosp", F.lit(test.n_hosp if test else 0).cast("bigint"))
             .withColumn("run_id", F.lit(run).cast("bigint")).withColumn("iteration", F.lit(1))
             .select(*RESULT_COLUMNS))
     table_append(rows, f"{folder}/ml_results")
