@@ -52,6 +52,14 @@ def register_run(spark: SparkSession, runs_path: str, run_id: int | None = None)
     return run_id
 
 
+def save_fitted(spark: SparkSession, model, path: str) -> None:
+    """Save an MLlib model or one of this package's models at ``path``."""
+    if hasattr(model, "write"):
+        model.write().overwrite().save(path)
+    else:
+        model.save(spark, path)
+
+
 def fit_classifier(name: str, training: TrainingSet, train: DataFrame, n_train: int,
                    config: StudyConfig, iteration: int):
     """Fit one named classifier on labelled development rows."""
@@ -114,8 +122,8 @@ def run_experiment(training: TrainingSet, folder: str, config: StudyConfig = Stu
             scores = {}
             for name in classifiers:
                 model = fit_classifier(name, training, train, n_train, config, iteration)
-                if save_models and hasattr(model, "write"):
-                    model.write().overwrite().save(f"{folder}/models/run={run}/iteration={iteration}/{name}")
+                if save_models:
+                    save_fitted(spark, model, f"{folder}/models/run={run}/iteration={iteration}/{name}")
                 preds = materialize(predict(name, model, test))
                 experiment.models[name] = model
                 experiment.predictions[name] = preds

@@ -42,6 +42,18 @@ def publish_members(cohort: DataFrame, path: str) -> DataFrame:
     return cohort.sparkSession.read.parquet(path)
 
 
+def restartable_members(cohort: DataFrame, folder: str, run_key: str) -> DataFrame:
+    """Publish the cohort keys once per ``run_key`` under ``folder``; a rerun reads the finished copy."""
+    spark = cohort.sparkSession
+    path, progress_path = f"{folder}/cohort_keys", f"{folder}/cohort_keys_progress"
+    progress = read_or_none(spark, progress_path, PROGRESS_SCHEMA)
+    if progress is None or progress.where(F.col("run_key") == run_key).limit(1).count() == 0:
+        publish_members(cohort, path)
+        table_append(spark.createDataFrame([(run_key, "cohort_keys", dt.datetime.now())], PROGRESS_SCHEMA),
+                     progress_path)
+    return spark.read.parquet(path)
+
+
 def feature_extracts(members: DataFrame, tables: StudyTables, windows: StudyWindows) -> dict[str, DataFrame]:
     """The seven extracts, in table order, for the members' events in the feature window."""
     start, end = windows.feature_start, windows.feature_end

@@ -34,11 +34,11 @@ from admitrisk.operators.evaluation import (
 from admitrisk.operators.features import drug_code_translate as translate_drug_codes
 from admitrisk.operators.sampling import stratified_holdout as holdout_split
 from admitrisk.plans.cohort import Cohort, build_cohort, flagged_people, labelled_candidates, rolling_cohort_counts
-from admitrisk.plans.features import feature_extracts, publish_members, write_features
+from admitrisk.plans.features import feature_extracts, publish_members, restartable_members, write_features
 from admitrisk.plans.training import TRAINING_COLUMNS, TrainingSet, build_training_set
-from admitrisk.settings import FEATURE_TYPES, StudyConfig
+from admitrisk.settings import StudyConfig
 from admitrisk.sources.tables import StudyTables, snapshot_scan
-from admitrisk.workspace import keyed_folder, materialize, run_folder
+from admitrisk.workspace import code_fingerprint, input_fingerprint, keyed_folder, materialize, run_folder
 
 DEFAULT = StudyConfig()
 
@@ -266,14 +266,16 @@ def feature_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the extracts type by type to a feature table kept across runs for the same inputs.
 
-    The table's folder is fixed by the input folder and index date, so a second
-    run (or a restart after a stop) skips the types already written.
+    The table's folder is fixed by the input folder and its files, the index date
+    and the library code, so a second run (or a restart after a stop) skips the
+    types already written and never reuses output of other inputs or code.
     """
     built = _cohort(spark, data_dir)
-    folder = keyed_folder(spark, "feature_table", data_dir, DEFAULT.index_date)
-    members = publish_members(built.cohort, f"{run_folder(spark, 'keys')}/cohort_keys")
+    run_key = DEFAULT.index_date.isoformat()
+    folder = keyed_folder(spark, "feature_table", data_dir, run_key, code_fingerprint(), input_fingerprint(data_dir))
+    members = restartable_members(built.cohort, folder, run_key)
     extracts = feature_extracts(members, _tables(spark, data_dir), built.windows)
-    return write_features(extracts, f"{folder}/features", run_key=DEFAULT.index_date.isoformat())
+    return write_features(extracts, f"{folder}/features", run_key=run_key)
 
 
 # ---------------------------------------------------------------- encoding jobs

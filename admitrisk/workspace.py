@@ -8,6 +8,7 @@ it.  Only a local session without that setting gets a folder of its own.
 from __future__ import annotations
 
 import hashlib
+import os
 import tempfile
 import uuid
 
@@ -49,3 +50,28 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def code_fingerprint() -> str:
+    """A digest of this package's source, so restartable output is never reused across code changes."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as fh:
+                digest.update(name.encode())
+                digest.update(fh.read())
+    return digest.hexdigest()[:16]
+
+
+def input_fingerprint(data_dir: str) -> str:
+    """Sizes and modification times of the files under a local input folder (the path for remote ones)."""
+    if "://" in data_dir and not data_dir.startswith("file:"):
+        return data_dir
+    base = data_dir.removeprefix("file:")
+    parts = []
+    for folder, _, files in sorted(os.walk(base)):
+        for name in sorted(files):
+            st = os.stat(os.path.join(folder, name))
+            parts.append(f"{os.path.relpath(os.path.join(folder, name), base)}:{st.st_size}:{st.st_mtime_ns}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]

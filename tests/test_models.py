@@ -103,3 +103,20 @@ def test_model_gains_never_fall_and_end_at_positive_count(spark, sf001, training
         steps = np.diff(np.concatenate([[0], g["num_detected"].to_numpy()]))
         assert set(steps) <= {0, 1}
         assert g["num_detected"].iloc[-1] == positives
+
+
+def test_custom_models_save_and_reload(spark, training):
+    from admitrisk.models.discriminant import LinearDiscriminantModel
+    from admitrisk.models.kernel_svm import KernelSVMModel
+    from admitrisk.models.perceptron import PerceptronModel
+    from admitrisk.plans.experiment import fit_classifier, save_fitted, split_frames
+    train, test = split_frames(training)
+    folder = run_folder(spark, "test_models")
+    for name, cls, col in (("perceptron", PerceptronModel, "prediction"), ("rbf_svm", KernelSVMModel, "score"),
+                           ("lda", LinearDiscriminantModel, "score")):
+        model = fit_classifier(name, training, train, train.count(), __import__("admitrisk").StudyConfig(), 1)
+        save_fitted(spark, model, f"{folder}/{name}")
+        loaded = cls.load(spark, f"{folder}/{name}")
+        before = model.transform(test).select("mrn", F.col(col).alias("a"))
+        after = loaded.transform(test).select("mrn", F.col(col).alias("b"))
+        assert before.join(after, "mrn").where("a != b").count() == 0
