@@ -73,6 +73,16 @@ def outcome_join(people: DataFrame, stays: DataFrame, start: dt.datetime | Colum
     return people.join(s, cond, "left")
 
 
+def outcome_join_excluding(people: DataFrame, stays: DataFrame, start: dt.datetime, end_exclusive: dt.datetime,
+                           codes: Sequence[str], person_col: str = "chsid") -> DataFrame:
+    """Like :func:`outcome_join`, but stays with an excluded code never match.
+
+    A person whose only stays are excluded keeps one stay-less row (a negative)
+    instead of leaving the cohort.
+    """
+    return outcome_join(people, stays.where(~excluded_code("msdrg", codes)), start, end_exclusive, person_col)
+
+
 def outcome_label(joined: DataFrame, width: int = STAY_TEXT_WIDTH) -> DataFrame:
     """Label rows of :func:`outcome_join` and describe the stay.
 
@@ -97,18 +107,26 @@ def exclusion_route(df: DataFrame, codes: Sequence[str], code_col: str = "msdrg"
     return df.where(~hit), df.where(hit)
 
 
-def last_per_person(df: DataFrame, keys: Sequence[str] = ("mrn",),
-                    order: Sequence[str] = ("admitdt", "drgkey")) -> DataFrame:
-    """One row per key: the latest stay, ties to the highest stay key; a stay-less row if none.
+def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """One row per key: the row with the highest ``order`` values (NULL lowest).
 
     Done as a max over a struct led by the ordering columns rather than a window,
-    so each partition reduces a person's rows before the shuffle and a person
-    with a huge number of rows never lands whole in one task.  Remaining columns
-    break any further tie deterministically.
+    so each partition reduces a key's rows before the shuffle and a key with a
+    huge number of rows never lands whole in one task.  Remaining columns break
+    any further tie, so the survivor is deterministic.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in (*order, *rest)])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in (*order, *rest)])
+    fields = (*order, *rest)
+    if not fields:
+        return df.select(*keys).distinct()
+    best = F.max(F.struct(*[F.col(c) for c in fields])).alias("_best")
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in fields])
+
+
+def last_per_person(df: DataFrame, keys: Sequence[str] = ("mrn",),
+                    order: Sequence[str] = ("admitdt", "drgkey")) -> DataFrame:
+    """One row per person: the latest stay, ties to the highest stay key; a stay-less row if none."""
+    return dedup_by_key(df, keys, order)
 
 
 def portion_label(df: DataFrame, selected_col: str = "_selected") -> DataFrame:

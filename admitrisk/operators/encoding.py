@@ -90,3 +90,8 @@ def development_rows(df: DataFrame, portion_col: str = "portion") -> DataFrame:
 def validation_rows(df: DataFrame, portion_col: str = "portion") -> DataFrame:
     """Test rows: portion exactly 'validation'."""
     return df.where(F.col(portion_col).eqNullSafe(F.lit("validation")))
+
+
+def dev_val_split(df: DataFrame, portion_col: str = "portion") -> tuple[DataFrame, DataFrame]:
+    """(training rows, test rows): 'validation' rows test, everything else (NULL included) trains."""
+    return development_rows(df, portion_col), validation_rows(df, portion_col)

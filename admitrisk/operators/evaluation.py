@@ -152,3 +152,25 @@ def preview(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows in ``order`` with their 1-based position."""
     head = df.orderBy(*order).limit(n)
     return head.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str], position_col: str = "position") -> DataFrame:
+    """Rows in ascending ``keys`` order, missing values first, with their 1-based position.
+
+    The position carries the order, so later steps (and checks that ignore row
+    order) keep it; the sort is spread over all tasks.
+    """
+    order = [F.col(k).asc_nulls_first() for k in keys]
+    return ordered_positions(df, [], order, position_col=position_col)
+
+
+def baseline_merge(scores: DataFrame, baseline: DataFrame, key: str = "mrn") -> DataFrame:
+    """Model scores side by side with the baseline score; only people in both are kept."""
+    return scores.join(baseline, key, "inner")
+
+
+def gains_compare(wide: DataFrame, scorers: Sequence[str], label: str = "hospitalized") -> DataFrame:
+    """Gains curves of several scorers of a wide score table, stacked by ``classifier``."""
+    long = wide.select("mrn", label, *[F.col(c).cast("double").alias(c) for c in scorers]).unpivot(
+        ["mrn", label], list(scorers), "classifier", "prediction")
+    return gains_curve(long, label).select("classifier", "num_examined", "num_detected")

@@ -7,6 +7,7 @@ code, result).  Text is cut to the table's fixed widths after it is built.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -67,13 +68,23 @@ def crosswalk_join(df: DataFrame, lookup: DataFrame, from_col: str, to_col: str,
         "_mapped", F.col("_lk_to").isNotNull().cast("int")).drop("_lk_key", "_lk_to")
 
 
+def complete_cases(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows that have every one of ``cols``."""
+    return df.dropna(subset=list(cols))
+
+
+def cohort_attribute_join(members: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Every attribute row of a cohort member, with no date test (a person listed twice gives two rows)."""
+    return attributes.join(members.select("mrn"), "mrn", "left_semi")
+
+
 def demographic_features(members: DataFrame, demographics: DataFrame, age_on: dt.date) -> DataFrame:
     """Type 'agegender': age band at ``age_on`` and gender, dated at birth; no result.
 
     Each demographics row of a member gives a row; a missing birth date or a
     negative age gives none.
     """
-    d = demographics.join(members.select("mrn"), "mrn", "left_semi")
+    d = cohort_attribute_join(members, demographics)
     band = age_band(age_years(F.col("birth_date"), age_on))
     d = d.withColumn("_band", band).where(F.col("_band").isNotNull())
     return feature_project(d, F.col("birth_date"), "agegender", join_nonblank("_", "_band", "gender"))
@@ -117,8 +128,7 @@ def bmi_features(members: DataFrame, vitals: DataFrame, start: dt.date, end: dt.
     Rows need both height and weight.  A zero height has no index and gives '.'
     as code and result.
     """
-    rows = cohort_event_join(members, vitals, "measure_date", start, end).where(
-        F.col("ht").isNotNull() & F.col("wt").isNotNull())
+    rows = complete_cases(cohort_event_join(members, vitals, "measure_date", start, end), ["ht", "wt"])
     rows = rows.withColumn("_bmi", bmi_value(F.col("ht"), F.col("wt")))
     code = F.coalesce(bmi_class(F.col("_bmi")), F.lit("."))
     result = F.coalesce(fixed_decimals(F.col("_bmi"), 2), F.lit("."))
@@ -127,8 +137,8 @@ def bmi_features(members: DataFrame, vitals: DataFrame, start: dt.date, end: dt.
 
 def bp_features(members: DataFrame, vitals: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Type 'bp': the pressure class as code and 'systolic/diastolic' as result."""
-    rows = cohort_event_join(members, vitals, "measure_date", start, end).where(
-        F.col("systolic").isNotNull() & F.col("diastolic").isNotNull())
+    rows = complete_cases(cohort_event_join(members, vitals, "measure_date", start, end),
+                          ["systolic", "diastolic"])
     reading = F.concat_ws("/", whole_number_text("systolic"), whole_number_text("diastolic"))
     return feature_project(rows, F.col("measure_date"), "bp", bp_class(F.col("systolic"), F.col("diastolic")),
                            reading)

@@ -22,7 +22,7 @@ from admitrisk.models.classifiers import gaussian_nb, label_column, linear_svm,
 from admitrisk.models.discriminant import LinearDiscriminant
 from admitrisk.models.kernel_svm import KernelSVM
 from admitrisk.models.perceptron import Perceptron
-from admitrisk.operators.encoding import development_rows, validation_rows
+from admitrisk.operators.encoding import dev_val_split
 from admitrisk.operators.evaluation import SCORE_SKIP, confusion_matrix, random_scores, scores_unpivot
 from admitrisk.plans.training import TrainingSet
 from admitrisk.settings import StudyConfig
@@ -101,8 +101,8 @@ class Experiment:
 
 def split_frames(training: TrainingSet) -> tuple[DataFrame, DataFrame]:
     """Labelled development and validation frames, kept in memory for the fits."""
-    data = label_column(training.data)
-    return development_rows(data).persist(), validation_rows(data).persist()
+    train, test = dev_val_split(label_column(training.data))
+    return train.persist(), test.persist()
 
 
 def run_experiment(training: TrainingSet, folder: str, config: StudyConfig = StudyConfig(),

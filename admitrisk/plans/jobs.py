@@ -15,9 +15,18 @@ from pyspark.sql import functions as F
 
 from admitrisk.functions.dates import study_windows
 from admitrisk.functions.tokens import token_ngrams
-from admitrisk.operators.cohort import excluded_code, last_per_person, outcome_join, outcome_label, rows_per_person
+from admitrisk.operators.cohort import (
+    excluded_code,
+    last_per_person,
+    outcome_join_excluding,
+    outcome_label,
+    rows_per_person,
+)
 from admitrisk.operators.encoding import person_sequence, validation_rows
 from admitrisk.operators.evaluation import (
+    baseline_merge,
+    gains_compare,
+    sort_rows,
     gains_curve,
     gains_head as gains_head_points,
     precision_at_k as top_k_precision,
@@ -107,9 +116,9 @@ def outcome_stays_excluding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variant outcome: excluded stays never match, so people with only such stays stay negative."""
     t = _tables(spark, data_dir)
     w = study_windows(DEFAULT.index_date)
-    stays = t.admissions.where(~excluded_code("msdrg", DEFAULT.excluded_codes))
-    joined = outcome_label(outcome_join(flagged_people(t.risk_snapshot, w), stays,
-                                        w.outcome_start_ts, w.outcome_end_exclusive))
+    joined = outcome_label(outcome_join_excluding(flagged_people(t.risk_snapshot, w), t.admissions,
+                                                  w.outcome_start_ts, w.outcome_end_exclusive,
+                                                  DEFAULT.excluded_codes))
     return last_per_person(joined.select("mrn", "admitdt", "drgkey", "was_hospitalized", "msdrg")).select(
         "mrn", "was_hospitalized", "drgkey", "admitdt", "msdrg")
 
@@ -139,10 +148,8 @@ def cohort_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort rows in label, diabetes, esrd, chf and person order with their position."""
-    from admitrisk.operators.ranking import ordered_positions
     cohort = _cohort(spark, data_dir).cohort.select("mrn", "was_hospitalized", "diabetes", "esrd", "chf")
-    order = [F.col(c).asc_nulls_first() for c in ("was_hospitalized", "diabetes", "esrd", "chf", "mrn")]
-    return ordered_positions(cohort, [], order).select(
+    return sort_rows(cohort, ["was_hospitalized", "diabetes", "esrd", "chf", "mrn"]).select(
         "position", "mrn", "was_hospitalized", "diabetes", "esrd", "chf")
 
 
@@ -429,13 +436,21 @@ def lda_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gains curves of the scoring models, the random score, the baseline score and the label."""
-    training, scores = _scores(spark, data_dir, ["random_forest", "gaussian_nb", "rbf_svm"])
-    wide = _validation_wide(training)
+    models = ["random_forest", "gaussian_nb", "rbf_svm"]
+    training, scores = _scores(spark, data_dir, models)
+    wide = _wide_scores(training, scores)
+    return gains_compare(wide, [*models, "random", "baseline_risk", "perfect"])
+
+
+def _wide_scores(training: TrainingSet, scores: dict[str, DataFrame]) -> DataFrame:
+    """Validation people with each model's score, the random score, the baseline score and the label."""
+    model_scores = None
     for name, s in scores.items():
-        wide = wide.join(s.select("mrn", F.col("score").alias(name)), "mrn", "left")
-    wide = wide.join(random_scores(validation_rows(training.data), seed=DEFAULT.split_seed, iteration=1),
-                     "mrn", "left")
-    return gains_curve(unpivot_scores(wide)).select("classifier", "num_examined", "num_detected")
+        part = s.select("mrn", F.col("score").alias(name))
+        model_scores = part if model_scores is None else model_scores.join(part, "mrn", "inner")
+    people = validation_rows(training.data)
+    model_scores = model_scores.join(random_scores(people, seed=DEFAULT.split_seed, iteration=1), "mrn", "inner")
+    return baseline_merge(model_scores, _validation_wide(training))
 
 
 def _forest(spark: SparkSession, data_dir: str):
@@ -555,12 +570,7 @@ def score_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share hospitalised among each scorer's top 100 validation people, models and baselines together."""
     training, scores = _scores(spark, data_dir, ["random_forest", "gaussian_nb", "rbf_svm", "lda"])
-    wide = _validation_wide(training)
-    for name, s in scores.items():
-        wide = wide.join(s.select("mrn", F.col("score").alias(name)), "mrn", "left")
-    wide = wide.join(random_scores(validation_rows(training.data), seed=DEFAULT.split_seed, iteration=1),
-                     "mrn", "left")
-    return top_k_precision(unpivot_scores(wide), DEFAULT.top_k)
+    return top_k_precision(unpivot_scores(_wide_scores(training, scores)), DEFAULT.top_k)
 
 
 def feature_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from admitrisk.functions.tokens import token_ngrams
 from admitrisk.operators.encoding import (
     development_rows,
     multi_hot,
+    person_sequence,
     person_tokens,
     token_encoder,
     vocabulary,
@@ -35,19 +37,30 @@ class TrainingSet:
         return len(self.vocab_list)
 
 
-def build_training_set(features: DataFrame, cohort: DataFrame, vocabulary_from: str = "all") -> TrainingSet:
+def build_training_set(features: DataFrame, cohort: DataFrame, vocabulary_from: str = "all",
+                       ngrams: int | None = None, min_people: int = 1) -> TrainingSet:
     """One row per cohort member with features: label, portion, baseline risk, token numbers, vector.
 
     The vocabulary is every distinct token over all members (``vocabulary_from='all'``,
     the published design) or over development members only (``'development'``);
-    tokens outside it are ignored.  Only the vocabulary reaches the driver.
+    tokens outside it are ignored.  ``ngrams=n`` adds the joined 2- to n-grams of
+    each person's dated token sequence as extra tokens; ``min_people`` drops
+    tokens held by fewer people from the vocabulary (both off by default).  Only
+    the vocabulary reaches the driver.
     """
-    pairs = materialize(person_tokens(features, cohort))
+    if ngrams:
+        grams = person_sequence(features, cohort).select("mrn", F.explode(token_ngrams("tokens", ngrams)).alias("token"))
+        pairs = materialize(grams.distinct())
+    else:
+        pairs = materialize(person_tokens(features, cohort))
     fit_pairs = pairs
     if vocabulary_from == "development":
         fit_pairs = pairs.join(development_rows(cohort).select("mrn"), "mrn", "left_semi")
     elif vocabulary_from != "all":
         raise ValueError("vocabulary_from is 'all' or 'development'")
+    if min_people > 1:
+        fit_pairs = fit_pairs.groupBy("token").agg(F.count(F.lit(1)).alias("_people")).where(
+            F.col("_people") >= min_people)
     vocab = materialize(vocabulary(fit_pairs))
     vocab_list = vocabulary_list(vocab)
     encoder = token_encoder(vocab_list)

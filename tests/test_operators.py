@@ -166,3 +166,23 @@ def test_unpivot_keeps_null_scores_and_trims_names(spark):
                                  "mrn string, hospitalized int, portion string, `SVM  ` double, r double, cheating double")
     rows = sorted((r.classifier, r.prediction) for r in scores_unpivot(wide).collect())
     assert rows == [("SVM", None), ("r", 0.3)]
+
+
+def test_training_set_options(spark):
+    from admitrisk.plans.training import build_training_set
+    feats = spark.createDataFrame([
+        ("p1", dt.date(2016, 2, 1), "dx", "a"), ("p1", dt.date(2016, 2, 2), "dx", "b"),
+        ("p1", dt.date(2016, 2, 3), "dx", "c"), ("p2", dt.date(2016, 2, 1), "dx", "a"),
+        ("p3", dt.date(2016, 2, 1), "dx", "z"),
+    ], "mrn string, feature_date date, feature_type string, feature_code string")
+    cohort = spark.createDataFrame([
+        ("p1", 1, "development", 0.1), ("p2", 0, "validation", 0.2), ("p3", 0, "development", None)],
+        "mrn string, was_hospitalized int, portion string, probability_ip_hosp double")
+    grams = build_training_set(feats, cohort, ngrams=3)
+    assert grams.vocab_list == ["dx:a", "dx:a_dx:b", "dx:a_dx:b_dx:c", "dx:b", "dx:c", "dx:z"]
+    frequent = build_training_set(feats, cohort, min_people=2)
+    assert frequent.vocab_list == ["dx:a"]
+    rows = {r.mrn: r.indices for r in frequent.data.collect()}
+    assert rows == {"p1": [0], "p2": [0], "p3": []}
+    dev_only = build_training_set(feats, cohort, vocabulary_from="development")
+    assert "dx:z" in dev_only.vocab_list and dev_only.size == 4
