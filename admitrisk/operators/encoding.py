@@ -62,14 +62,23 @@ def token_encoder(vocab_list: list[str], input_col: str = "tokens", output_col:
     return CountVectorizerModel.from_vocabulary(vocab_list, inputCol=input_col, outputCol=output_col, binary=True)
 
 
-def multi_hot(pairs: DataFrame, vocab: DataFrame) -> DataFrame:
+# Largest vocabulary shipped whole to every task for the token lookup.
+VOCABULARY_BROADCAST_LIMIT = 1_000_000
+
+
+def multi_hot(pairs: DataFrame, vocab: DataFrame, vocab_size: int | None = None) -> DataFrame:
     """One row per person: the sorted vocabulary numbers of the person's tokens, and the tokens.
 
-    Tokens outside the vocabulary keep the person but add no number.  The
-    vocabulary side is small (its size is the model's width), so adaptive
-    execution plans the join as a broadcast once its size is known.
+    Tokens outside the vocabulary keep the person but add no number.  When the
+    vocabulary's size is known and within the broadcast limit it is shipped to
+    every task, so the (person, token) pairs are never shuffled by token (a
+    common token would make a hot key); otherwise adaptive execution chooses the
+    join and splits skewed token partitions.
     """
-    indexed = pairs.join(vocab.withColumnRenamed("feature", "token"), "token", "left")
+    lookup = vocab.withColumnRenamed("feature", "token")
+    if vocab_size is not None and vocab_size <= VOCABULARY_BROADCAST_LIMIT:
+        lookup = F.broadcast(lookup)
+    indexed = pairs.join(lookup, "token", "left")
     return indexed.groupBy("mrn").agg(
         F.array_sort(F.collect_list("idx")).alias("indices"),
         F.collect_list("token").alias("tokens"))

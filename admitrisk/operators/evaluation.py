@@ -87,6 +87,33 @@ def precision_at_k(long_scores: DataFrame, k: int, label: str = "hospitalized",
     ).withColumn("precision", F.col("detected") / F.col("k_used"))
 
 
+def score_bins(long_scores: DataFrame, bins: int = 10, label: str = "hospitalized",
+               bin_col: str = "decile") -> DataFrame:
+    """Per scorer, people in ``bins`` equal-count groups by rank, group 1 holding the highest scores.
+
+    Ranks follow :func:`score_order`; when the people do not divide evenly the
+    first groups hold one person more, as SQL's ``NTILE`` does.  Each group gives
+    its people, hospitalised people, hospitalisation rate, lift (its rate over
+    the scorer's overall rate) and the mean, lowest and highest non-NULL score.
+    Ranking uses the distributed positions, so no scorer is ranked in one task.
+    """
+    ranked = ordered_positions(long_scores, ["classifier"], score_order(), position_col="_pos", size_col="_n")
+    q = F.floor(F.col("_n") / F.lit(bins))
+    r = F.col("_n") - q * F.lit(bins)
+    big = r * (q + 1)
+    group = F.when(F.col("_pos") <= big, F.floor((F.col("_pos") - 1) / (q + 1)) + 1).otherwise(
+        r + F.floor((F.col("_pos") - 1 - big) / F.greatest(q, F.lit(1))) + 1)
+    per_bin = ranked.withColumn(bin_col, group.cast("int")).groupBy("classifier", bin_col).agg(
+        F.count(F.lit(1)).alias("people"), F.sum(label).cast("bigint").alias("hospitalized"),
+        F.avg(F.col(label).cast("double")).alias("rate"), F.avg("prediction").alias("mean_score"),
+        F.min("prediction").alias("min_score"), F.max("prediction").alias("max_score"))
+    # One row per scorer and group: the scorer's totals are a tiny window.
+    scorer = Window.partitionBy("classifier")
+    overall = F.sum("hospitalized").over(scorer) / F.sum("people").over(scorer)
+    return per_bin.select("classifier", bin_col, "people", "hospitalized", "rate",
+                          F.try_divide(F.col("rate"), overall).alias("lift"), "mean_score", "min_score", "max_score")
+
+
 def _per_scorer_stats(long_scores: DataFrame, *aggs: Column) -> DataFrame:
     return long_scores.where(F.col("prediction").isNotNull()).groupBy("classifier").agg(*aggs)
 

@@ -60,7 +60,8 @@ def crosswalk_join(df: DataFrame, lookup: DataFrame, from_col: str, to_col: str,
     limit; otherwise a shuffle join is planned.
     """
     lk = lookup.select(clean_text(from_col).alias("_lk_key"), clean_text(to_col).alias("_lk_to"))
-    if lk.count() <= BROADCAST_ROW_LIMIT:
+    # The count stops one row past the limit, so a huge lookup is never counted in full.
+    if lk.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
         lk = F.broadcast(lk)
     key = clean_text(from_col)
     joined = df.join(lk, key == F.col("_lk_key"), "left")

@@ -50,7 +50,7 @@ def restartable_members(cohort: DataFrame, folder: str, run_key: str) -> DataFra
     if progress is None or progress.where(F.col("run_key") == run_key).limit(1).count() == 0:
         publish_members(cohort, path)
         table_append(spark.createDataFrame([(run_key, "cohort_keys", dt.datetime.now())], PROGRESS_SCHEMA),
-                     progress_path)
+                     progress_path, columns=PROGRESS_SCHEMA.names)
     return spark.read.parquet(path)
 
 
@@ -94,7 +94,7 @@ def write_features(extracts: dict[str, DataFrame], target: str, run_key: str) ->
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("feature_type").parquet(target))
         record = spark.createDataFrame([(run_key, ftype, dt.datetime.now())], PROGRESS_SCHEMA)
-        table_append(record, progress_path)
+        table_append(record, progress_path, columns=PROGRESS_SCHEMA.names)
     return read_features(spark, target)
 
 

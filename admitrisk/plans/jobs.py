@@ -35,6 +35,7 @@ from admitrisk.operators.evaluation import (
     score_describe as describe_scores,
     score_minmax as minmax_scores,
     score_standardize as standardize_scores,
+    score_bins,
     scores_unpivot as unpivot_scores,
     split_stats as split_counts,
     threshold_predictions,
@@ -138,11 +139,16 @@ def excluded_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled, split cohort; the cohort and the excluded stays are written as tables."""
+    """The labelled, split cohort; the cohort and the excluded stays are written as tables.
+
+    Both tables live in a folder fixed by the input folder and the index date, so
+    a new build replaces the earlier one instead of adding a copy beside it.
+    """
+    from admitrisk.sources.files import table_replace
     built = _cohort(spark, data_dir)
-    folder = run_folder(spark, "cohort")
-    built.excluded.write.mode("overwrite").parquet(f"{folder}/excluded_stays")
-    built.cohort.write.mode("overwrite").parquet(f"{folder}/cohort")
+    folder = keyed_folder(spark, "cohort_tables", data_dir, DEFAULT.index_date.isoformat())
+    table_replace(built.excluded, f"{folder}/excluded_stays")
+    table_replace(built.cohort, f"{folder}/cohort")
     return spark.read.parquet(f"{folder}/cohort")
 
 
@@ -378,6 +384,15 @@ def score_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_scores(_baseline_long(spark, data_dir))
 
 
+def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospitalisation rate and lift per tenth of validation people ranked by each model-free score.
+
+    Case management works down a ranked list; the top tenth's lift says how many
+    times more admissions it holds than a list drawn at random.
+    """
+    return score_bins(_baseline_long(spark, data_dir), bins=10)
+
+
 def random_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded random score per validation person (iteration 1)."""
     _, training = _training(spark, data_dir)

@@ -384,6 +384,23 @@ SELECT classifier, count(prediction) AS count, avg(prediction) AS mean, stddev_s
        quantile_cont(prediction, 0.75) AS p75, max(prediction) AS max
 FROM long_scores WHERE prediction IS NOT NULL GROUP BY classifier"""
 
+RISK_DECILE_LIFT = f"""WITH {_TRAINING},
+binned AS (
+  SELECT classifier, hospitalized, prediction,
+         ntile(10) OVER (PARTITION BY classifier ORDER BY prediction DESC NULLS LAST, mrn) AS decile
+  FROM long_scores
+),
+per_bin AS (
+  SELECT classifier, CAST(decile AS INTEGER) AS decile, count(*) AS people,
+         CAST(sum(hospitalized) AS BIGINT) AS hospitalized, avg(hospitalized) AS rate,
+         avg(prediction) AS mean_score, min(prediction) AS min_score, max(prediction) AS max_score
+  FROM binned GROUP BY 1, 2
+)
+SELECT classifier, decile, people, hospitalized, rate,
+       rate / (sum(hospitalized) OVER (PARTITION BY classifier) / sum(people) OVER (PARTITION BY classifier)) AS lift,
+       mean_score, min_score, max_score
+FROM per_bin"""
+
 RANDOM_BASELINE = f"WITH {_TRAINING} SELECT mrn, {_uniform('890:1')} AS random FROM validation_wide"
 
 SCORE_CSV_ROUNDTRIP = f"WITH {_TRAINING} SELECT mrn, hospitalized, portion, baseline_risk, perfect FROM validation_wide"

@@ -64,7 +64,7 @@ def build_training_set(features: DataFrame, cohort: DataFrame, vocabulary_from:
     vocab = materialize(vocabulary(fit_pairs))
     vocab_list = vocabulary_list(vocab)
     encoder = token_encoder(vocab_list)
-    per_person = multi_hot(pairs, vocab)
+    per_person = multi_hot(pairs, vocab, vocab_size=len(vocab_list))
     labels = cohort.select("mrn", F.col("was_hospitalized").alias("hospitalized"), "portion",
                            F.col("probability_ip_hosp").alias("baseline_risk"))
     data = labels.join(per_person, "mrn", "inner").withColumn("n_tokens", F.lit(len(vocab_list)))

@@ -19,9 +19,9 @@ def _norm(v):
     if isinstance(v, float) or isinstance(v, np.floating):
         if math.isnan(v):
             return None
-        return round(float(v), 9)
+        return float(v)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
+        return float(v)
     if isinstance(v, np.integer):
         return int(v)
     if isinstance(v, (list, tuple, np.ndarray)):
@@ -31,8 +31,25 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return round(x, 6)
+    if isinstance(x, tuple):
+        return tuple(_sortable(v) for v in x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _sortable(x) if x is not None else 0) for x in row)
+
+
+def _same(a, b) -> bool:
+    """Equal values; floats may differ by summation order, so they compare to a relative 1e-9."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of_spark(df):
@@ -52,5 +69,5 @@ def assert_same_rows(df, sql: str, folder: str):
     want, cols = rows_of_duckdb(sql, folder)
     assert df.columns == cols, (df.columns, cols)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
-    diffs = [(a, b) for a, b in zip(got, want) if a != b]
+    diffs = [(a, b) for a, b in zip(got, want) if not _same(a, b)]
     assert not diffs, f"{len(diffs)} differing rows, first: {diffs[:3]}"

@@ -91,3 +91,9 @@ def test_rolling_cohort_month_matches_single_build(spark, sf001):
     by_combo = {r.combo: r.n for r in cohort.groupBy("combo").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert {r.combo: r.people for r in rolled.collect()} == by_combo
     assert dt.date(2016, 5, 1)
+
+
+def test_cohort_build_replaces_its_tables(spark, sf0001):
+    first = jobs.cohort_build(spark, sf0001).count()
+    again = jobs.cohort_build(spark, sf0001)
+    assert again.count() == first == again.select("mrn").distinct().count()

@@ -120,3 +120,16 @@ def test_custom_models_save_and_reload(spark, training):
         before = model.transform(test).select("mrn", F.col(col).alias("a"))
         after = loaded.transform(test).select("mrn", F.col(col).alias("b"))
         assert before.join(after, "mrn").where("a != b").count() == 0
+
+
+def test_fourier_map_is_the_same_with_and_without_the_row_cache():
+    import pandas as pd
+    from admitrisk.models.kernel_svm import ProjectionCache, fourier_features
+    rng = np.random.default_rng(3)
+    people = [np.sort(rng.choice(500, size=rng.integers(0, 40), replace=False)).tolist() for _ in range(300)]
+    people[5], people[17] = [], None
+    indices = pd.Series(people, dtype=object)
+    cached = fourier_features(indices, seed=4, dims=32, gamma=0.002, chunk=64)
+    uncached = fourier_features(indices, seed=4, dims=32, gamma=0.002, chunk=64,
+                                cache=ProjectionCache(4, 32, 0.002, max_entries=0))
+    assert np.array_equal(np.vstack(cached), np.vstack(uncached))

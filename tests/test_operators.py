@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from admitrisk.operators.cohort import exclusion_route, last_per_person
 from admitrisk.operators.encoding import person_sequence, person_tokens, vocabulary, multi_hot
 from admitrisk.operators.evaluation import (
-    confusion_matrix, gains_curve, gains_head, precision_at_k, score_describe, scores_unpivot,
+    confusion_matrix, gains_curve, gains_head, precision_at_k, score_bins, score_describe, scores_unpivot,
 )
 from admitrisk.operators.features import crosswalk_join
 from admitrisk.operators.ranking import ordered_positions
@@ -186,3 +186,41 @@ def test_training_set_options(spark):
     assert rows == {"p1": [0], "p2": [0], "p3": []}
     dev_only = build_training_set(feats, cohort, vocabulary_from="development")
     assert "dx:z" in dev_only.vocab_list and dev_only.size == 4
+
+
+def _brute_bins(rows, bins):
+    """NTILE over (score descending, NULL last, person) written out by hand."""
+    ranked = sorted(rows, key=lambda r: (r[2] is None, -(r[2] or 0.0), r[0]))
+    n, out = len(ranked), {}
+    q, rem = divmod(n, bins)
+    sizes = [q + 1 if i < rem else q for i in range(bins)]
+    pos = 0
+    for b, size in enumerate(sizes, start=1):
+        part = ranked[pos:pos + size]
+        pos += size
+        if part:
+            scores = [r[2] for r in part if r[2] is not None]
+            out[b] = (len(part), sum(r[1] for r in part), scores)
+    return out
+
+
+def test_score_bins_match_a_hand_written_ntile(spark):
+    # Ties, NULL scores, a scorer with fewer people than bins and one with no positives.
+    rows = [(f"p{i:02d}", i % 3 == 0, None if i % 7 == 0 else round((i * 37 % 11) / 10, 1)) for i in range(23)]
+    few = [("q1", 1, 0.9), ("q2", 0, None), ("q3", 1, 0.2)]
+    none_pos = [(f"r{i}", 0, i / 10) for i in range(12)]
+    data = ([("a", m, int(h), s) for m, h, s in rows] + [("b", m, h, s) for m, h, s in few]
+            + [("c", m, h, s) for m, h, s in none_pos])
+    df = spark.createDataFrame(data, "classifier string, mrn string, hospitalized int, prediction double")
+    got = {(r.classifier, r.decile): r for r in score_bins(df, bins=10).collect()}
+    for name, part in (("a", [(m, int(h), s) for m, h, s in rows]), ("b", few), ("c", none_pos)):
+        want = _brute_bins(part, 10)
+        total_rate = sum(r[1] for r in part) / len(part)
+        assert {d for c, d in got if c == name} == set(want)
+        for b, (people, hosp, scores) in want.items():
+            r = got[(name, b)]
+            assert (r.people, r.hospitalized) == (people, hosp)
+            assert math.isclose(r.rate, hosp / people)
+            assert r.lift is None if total_rate == 0 else math.isclose(r.lift, (hosp / people) / total_rate)
+            assert r.min_score == (min(scores) if scores else None)
+            assert r.max_score == (max(scores) if scores else None)

@@ -47,6 +47,7 @@ CASES = [
     (jobs.score_minmax, S.SCORE_MINMAX),
     (jobs.score_describe, S.SCORE_DESCRIBE),
     (jobs.random_baseline, S.RANDOM_BASELINE),
+    (jobs.risk_decile_lift, S.RISK_DECILE_LIFT),
     (jobs.feature_type_summary, S.FEATURE_TYPE_SUMMARY),
     (jobs.score_csv_roundtrip, S.SCORE_CSV_ROUNDTRIP),
     (jobs.feature_append, S.FEATURE_APPEND),
