@@ -114,6 +114,23 @@ def score_bins(long_scores: DataFrame, bins: int = 10, label: str = "hospitalize
                           F.try_divide(F.col("rate"), overall).alias("lift"), "mean_score", "min_score", "max_score")
 
 
+def token_rates(people_tokens: DataFrame, label: str = "hospitalized", token_col: str = "tokens") -> DataFrame:
+    """Per token: people holding it, hospitalised among them, their rate and its lift over everyone's rate.
+
+    ``people_tokens`` has one labelled row per person with the person's distinct
+    tokens as an array.  Counting is a grouped sum with map-side combining, so a
+    token held by most people is reduced in every task before the shuffle.  The
+    overall rate is one number over the same people; a rate of 0 gives no lift.
+    """
+    overall = people_tokens.agg(F.avg(F.col(label).cast("double"))).first()[0]
+    pairs = people_tokens.select(F.col(label), F.explode(F.array_distinct(F.col(token_col))).alias("feature"))
+    per_token = pairs.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("people"), F.sum(label).cast("bigint").alias("hospitalized"))
+    rate = F.col("hospitalized") / F.col("people")
+    lift = F.try_divide(rate, F.lit(overall).cast("double")) if overall is not None else F.lit(None).cast("double")
+    return per_token.select("feature", "people", "hospitalized", rate.alias("rate"), lift.alias("lift"))
+
+
 def _per_scorer_stats(long_scores: DataFrame, *aggs: Column) -> DataFrame:
     return long_scores.where(F.col("prediction").isNotNull()).groupBy("classifier").agg(*aggs)
 

@@ -39,6 +39,7 @@ from admitrisk.operators.evaluation import (
     scores_unpivot as unpivot_scores,
     split_stats as split_counts,
     threshold_predictions,
+    token_rates,
     confusion_matrix,
 )
 from admitrisk.operators.features import drug_code_translate as translate_drug_codes
@@ -393,6 +394,17 @@ def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_bins(_baseline_long(spark, data_dir), bins=10)
 
 
+def token_admission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admission rate and lift of the development people holding each vocabulary token.
+
+    A screening view of single features next to the forest's importances;
+    validation people are left out so the view never looks at held-out labels.
+    """
+    from admitrisk.operators.encoding import development_rows
+    _, training = _training(spark, data_dir)
+    return token_rates(development_rows(training.data).select("hospitalized", "tokens"))
+
+
 def random_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded random score per validation person (iteration 1)."""
     _, training = _training(spark, data_dir)

@@ -401,6 +401,17 @@ SELECT classifier, decile, people, hospitalized, rate,
        mean_score, min_score, max_score
 FROM per_bin"""
 
+TOKEN_ADMISSION_RATES = f"""WITH {_TRAINING},
+dev AS (SELECT mrn, hospitalized FROM training WHERE portion IS DISTINCT FROM 'validation'),
+pairs AS (SELECT DISTINCT t.mrn, t.token FROM tokens t JOIN dev d ON t.mrn = d.mrn),
+per_token AS (
+  SELECT p.token AS feature, count(*) AS people, CAST(sum(d.hospitalized) AS BIGINT) AS hospitalized
+  FROM pairs p JOIN dev d ON p.mrn = d.mrn GROUP BY p.token
+)
+SELECT feature, people, hospitalized, hospitalized / people AS rate,
+       (hospitalized / people) / (SELECT avg(hospitalized) FROM dev) AS lift
+FROM per_token"""
+
 RANDOM_BASELINE = f"WITH {_TRAINING} SELECT mrn, {_uniform('890:1')} AS random FROM validation_wide"
 
 SCORE_CSV_ROUNDTRIP = f"WITH {_TRAINING} SELECT mrn, hospitalized, portion, baseline_risk, perfect FROM validation_wide"

@@ -9,6 +9,7 @@ from admitrisk.operators.cohort import exclusion_route, last_per_person
 from admitrisk.operators.encoding import person_sequence, person_tokens, vocabulary, multi_hot
 from admitrisk.operators.evaluation import (
     confusion_matrix, gains_curve, gains_head, precision_at_k, score_bins, score_describe, scores_unpivot,
+    token_rates,
 )
 from admitrisk.operators.features import crosswalk_join
 from admitrisk.operators.ranking import ordered_positions
@@ -224,3 +225,18 @@ def test_score_bins_match_a_hand_written_ntile(spark):
             assert r.lift is None if total_rate == 0 else math.isclose(r.lift, (hosp / people) / total_rate)
             assert r.min_score == (min(scores) if scores else None)
             assert r.max_score == (max(scores) if scores else None)
+
+
+def test_token_rates_count_each_person_once_and_include_people_without_tokens(spark):
+    people = spark.createDataFrame([
+        (1, ["dx:A", "dx:A", "rx:1"]),      # a token listed twice counts once
+        (0, ["dx:A"]),
+        (0, []),                           # no tokens: part of the overall rate only
+        (1, ["rx:1", "px:"]),
+    ], "hospitalized int, tokens array<string>")
+    got = {r.feature: r for r in token_rates(people).collect()}
+    assert set(got) == {"dx:A", "rx:1", "px:"}
+    assert (got["dx:A"].people, got["dx:A"].hospitalized, got["dx:A"].rate) == (2, 1, 0.5)
+    assert math.isclose(got["dx:A"].lift, 0.5 / 0.5) and math.isclose(got["rx:1"].lift, 1.0 / 0.5)
+    none = spark.createDataFrame([(0, ["dx:A"]), (0, ["dx:B"])], "hospitalized int, tokens array<string>")
+    assert all(r.lift is None and r.rate == 0.0 for r in token_rates(none).collect())

@@ -48,6 +48,7 @@ CASES = [
     (jobs.score_describe, S.SCORE_DESCRIBE),
     (jobs.random_baseline, S.RANDOM_BASELINE),
     (jobs.risk_decile_lift, S.RISK_DECILE_LIFT),
+    (jobs.token_admission_rates, S.TOKEN_ADMISSION_RATES),
     (jobs.feature_type_summary, S.FEATURE_TYPE_SUMMARY),
     (jobs.score_csv_roundtrip, S.SCORE_CSV_ROUNDTRIP),
     (jobs.feature_append, S.FEATURE_APPEND),
