@@ -115,7 +115,14 @@ def rolling_cohort_counts(snapshots: DataFrame, stays: DataFrame, index_dates: S
               .withColumn("_start", index_day.cast("timestamp_ntz"))
               .withColumn("_end", F.add_months(index_day, config.horizon_months).cast("timestamp_ntz"))
               .drop("snapshot_month"))
-    candidates = outcome_label(outcome_join(people, stays, F.col("_start"), F.col("_end")))
+    # Every row's window lies inside the union of all windows; that constant range reaches the stay scan.
+    first = min(by_month.values())
+    last = max(by_month.values())
+    lo = dt.datetime(first.year, first.month, 1)
+    hi_month = last.month - 1 + config.horizon_months
+    hi = dt.datetime(last.year + hi_month // 12, hi_month % 12 + 1, 1)
+    in_range = stays.where((F.col("admitdt") >= F.lit(lo)) & (F.col("admitdt") < F.lit(hi)))
+    candidates = outcome_label(outcome_join(people, in_range, F.col("_start"), F.col("_end")))
     candidates = candidates.drop("_start", "_end")
     kept, excluded = exclusion_route(candidates, config.excluded_codes)
     members = last_per_person(kept.select("index_month", "mrn", "admitdt", "drgkey", "combo", "was_hospitalized"),

@@ -62,3 +62,9 @@ def test_crosswalk_and_vocabulary_lookups_are_broadcast(spark, sf0001):
     vocab = vocabulary(pairs)
     joined = plan_text(multi_hot(pairs, vocab, vocab_size=10))
     assert re.search(r"BroadcastHashJoin LeftOuter BuildRight", joined)
+
+
+def test_rolling_windows_reach_the_stay_scan_as_one_range(spark, sf0001):
+    scan = scan_of(plan_text(jobs.rolling_cohorts(spark, sf0001)), "admissions")
+    assert "GreaterThanOrEqual(admitdt,2016-01-01T00:00)" in scan
+    assert "LessThan(admitdt,2017-06-01T00:00)" in scan
