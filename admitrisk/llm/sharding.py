@@ -39,19 +39,20 @@ def rebalance(slot_map: DataFrame, totals: DataFrame, shards: int) -> DataFrame:
     ``shards`` may be more or fewer than before.  The slots are a fixed few
     thousand rows, so that this step stays the same size however large the corpus.
     """
-    sized = slot_map.join(totals, "virtual_slot", "left").select(
-        "version", "virtual_slot", "shard", F.coalesce("slot_bytes", F.lit(0)).alias("bytes"))
-    share = sized.agg((F.sum("bytes") / shards).alias("share"))
-    largest_first = Window.partitionBy("shard").orderBy(F.desc("bytes"), "virtual_slot")
-    marked = sized.withColumn("filled", F.sum("bytes").over(largest_first)).join(F.broadcast(share)).withColumn(
-        "stays", (F.col("shard") < shards) & (F.col("filled") <= F.col("share")))
-
+    version = slot_map.agg(F.max("version")).first()[0] + 1
+    share = (totals.agg(F.sum("slot_bytes")).first()[0] or 0) / shards
     slot = F.struct((-F.col("bytes")).alias("order"), "virtual_slot", "bytes")
-    kept = marked.where("stays").groupBy("shard").agg(F.sum("bytes").alias("load"))
+    largest_first = Window.partitionBy("shard").orderBy(F.desc("bytes"), "virtual_slot")
+    marked = slot_map.join(totals, "virtual_slot", "left").select(
+        "virtual_slot", "shard", F.coalesce("slot_bytes", F.lit(0)).alias("bytes")).withColumn(
+        "stays", (F.col("shard") < shards) & (F.sum("bytes").over(largest_first) <= share))
+
+    by_shard = marked.groupBy("shard").agg(F.coalesce(F.sum(F.when(F.col("stays"), F.col("bytes"))), F.lit(0)).alias("load"),
+                                           F.collect_list(F.when(~F.col("stays"), slot)).alias("loose"))
+    whole = by_shard.agg(F.map_from_entries(F.collect_list(F.struct("shard", "load"))).alias("kept"),
+                         F.array_sort(F.flatten(F.collect_list("loose"))).alias("loose"))
     loads = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)),
-                        lambda s: F.coalesce(F.element_at("kept_loads", s), F.lit(0)).cast("bigint"))
-    loose = marked.where("not stays").agg(F.array_sort(F.collect_list(slot)).alias("loose"))
-    kept = kept.agg(F.map_from_entries(F.collect_list(F.struct("shard", "load"))).alias("kept_loads"))
+                        lambda s: F.coalesce(F.element_at("kept", s), F.lit(0)).cast("bigint"))
 
     def place(state: Column, item: Column) -> Column:
         lightest = F.array_position(state["loads"], F.array_min(state["loads"])).cast("int")
@@ -62,11 +63,9 @@ def rebalance(slot_map: DataFrame, totals: DataFrame, shards: int) -> DataFrame:
                                                      (lightest - 1).alias("shard"))).alias("placed"))
 
     start = F.struct(loads.alias("loads"), F.array().cast("array<struct<virtual_slot:int,shard:int>>").alias("placed"))
-    moved = loose.join(F.broadcast(kept)).select(
-        F.inline(F.aggregate("loose", start, place, lambda state: state["placed"])))
-    version = sized.agg((F.max("version") + 1).alias("version"))
-    return (marked.where("stays").select("virtual_slot", "shard").unionByName(moved)
-            .join(F.broadcast(version)).select("version", "virtual_slot", "shard"))
+    moved = whole.select(F.inline(F.aggregate("loose", start, place, lambda state: state["placed"])))
+    return marked.where("stays").select("virtual_slot", "shard").unionByName(moved).select(
+        F.lit(version).alias("version"), "virtual_slot", "shard")
 
 
 def assign_shards(records: DataFrame, slot_map: DataFrame, totals: DataFrame) -> DataFrame:
