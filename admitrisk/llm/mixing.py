@@ -37,7 +37,7 @@ def entropy(weights: dict) -> float:
 def repetitions(shares: dict, weights: dict) -> dict:
     """Passes over each source in the smallest mix that holds every source once or more."""
     ratios = {source: weights[source] / shares[source] for source in shares}
-    least = min(ratios.values())
+    least = min(ratios.values(), default=1.0)
     return {source: ratio / least for source, ratio in ratios.items()}
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admitrisk.llm.rolling import RunHashes, byte_values, covered, portions, text_bytes, word_spans
+from admitrisk.llm.rolling import RunHashes, byte_values, covered, portions, sliding_min, text_bytes, with_blocks, word_spans
 
 WINDOW = 50
 # Every difference modulo 31 is one of two members of this set.
@@ -56,8 +56,9 @@ def _anchors(window: int):
     return find
 
 
-def _windows(window: int):
-    """Hashes of the windows that hold one of a text's shared anchors."""
+def _blocks(window: int):
+    """The windows that hold a shared anchor, in blocks of neighbours with the same smallest run of words."""
+    length = window - PERIOD + 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -66,26 +67,68 @@ def _windows(window: int):
             anchors = batch.column("places")
             at = anchors.flatten().to_numpy() + np.repeat(first[:-1], np.diff(anchors.offsets.to_numpy()))
             begin = np.maximum(at - PERIOD + 1, first[text[at]])
-            starts = np.flatnonzero(covered(begin, at + 1 - begin, len(text)) & (left >= window))
-            yield pa.record_batch({"window": hashes.runs(starts, starts + window).view(np.int64),
-                                   "doc_id": batch.column("doc_id").take(pa.array(text[starts])),
-                                   "place": place[starts].astype(np.int32)})
+            near = covered(begin, at + 1 - begin, len(text)) & (left >= window)
+            if not near.any():
+                continue
+            runs = hashes.every(length)
+            bucket = sliding_min(runs, PERIOD)
+            near = near[:len(bucket)]
+            edge = np.ones(len(bucket) + 1, dtype=bool)
+            edge[1:-1] = (bucket[1:] != bucket[:-1]) | (near[1:] != near[:-1]) | (text[1:len(bucket)] != text[:len(bucket) - 1])
+            edges = np.flatnonzero(edge)
+            start, end = edges[:-1][near[edges[:-1]]], edges[1:][near[edges[:-1]]]
+            yield pa.record_batch({
+                "bucket": bucket[start].view(np.int64), "whole": hashes.runs(start, end - 1 + window).view(np.int64),
+                "doc_id": batch.column("doc_id").take(pa.array(text[start])), "place": place[start].astype(np.int32),
+                "windows": (end - start).astype(np.int32)})
+
+    return find
+
+
+def _windows(window: int):
+    """The single windows of the given blocks."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            hashes, first = _words(batch)
+            blocks = batch.column("blocks")
+            text = np.repeat(np.arange(len(batch)), np.diff(blocks.offsets.to_numpy()))
+            place, windows = (f.to_numpy() for f in blocks.flatten().flatten())
+            row = np.repeat(np.arange(len(place)), windows)
+            place = place[row] + np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+            start = first[text[row]] + place
+            yield pa.record_batch({"window": hashes.runs(start, start + window).view(np.int64),
+                                   "doc_id": batch.column("doc_id").take(pa.array(text[row])), "place": place.astype(np.int32)})
 
     return find
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id`` and ``places``: the first words of windows that also start in a document with a smaller id."""
+    """``doc_id`` and ``blocks``: the windows (``place`` of the first, ``windows``) that also start in a document with a smaller id.
+
+    Equal windows have equal smallest runs of words, and so meet in one bucket.  A
+    block that an earlier document holds as a whole is settled.  Where a bucket has
+    different blocks, the first document of each one stands for it, and they are compared window by window.
+    """
     texts = docs.select("doc_id", "text")
     anchors = texts.where("doc_id is not null").mapInArrow(_anchors(window), "anchor bigint, doc_id bigint, place int")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    near = anchors.join(shared.select("anchor"), "anchor", "left_semi").groupBy("doc_id").agg(
-        F.collect_list("place").alias("places"))
-    windows = texts.join(near.hint("shuffle_hash"), "doc_id").mapInArrow(
+    shared = anchors.groupBy("anchor").agg(F.count("*").alias("members")).where("members > 1").select("anchor")
+    near = anchors.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    blocks = texts.join(near.hint("shuffle_hash"), "doc_id").mapInArrow(
+        _blocks(window), "bucket bigint, whole bigint, doc_id bigint, place int, windows int")
+
+    kinds = blocks.groupBy("bucket", "whole").agg(F.min("doc_id").alias("low"))
+    mixed = kinds.groupBy("bucket").agg(F.count("*").alias("kinds")).where("kinds > 1").select("bucket")
+    marked = blocks.join(kinds, ["bucket", "whole"])
+    settled = marked.where("doc_id > low").select("doc_id", "place", "windows")
+    still_open = (marked.where("doc_id = low").join(mixed, "bucket", "left_semi")
+                  .groupBy("doc_id").agg(F.collect_list(F.struct("place", "windows")).alias("blocks")))
+
+    windows = texts.join(still_open.hint("shuffle_hash"), "doc_id").mapInArrow(
         _windows(window), "window bigint, doc_id bigint, place int")
-    first = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    return (windows.join(first.select("window", "low"), "window").where("doc_id > low")
-            .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+    first = windows.groupBy("window").agg(F.min("doc_id").alias("low"))
+    single = windows.join(first, "window").where("doc_id > low").select("doc_id", "place", F.lit(1).alias("windows"))
+    return settled.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("place", "windows")).alias("blocks"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -100,14 +143,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     """
 
     @F.arrow_udf("struct<n_words: bigint, n_removed: bigint, kept: string>")
-    def keep(texts: pa.Array, places: pa.Array) -> pa.Array:
+    def keep(texts: pa.Array, blocks: pa.Array) -> pa.Array:
         rows = []
-        for text, starts in zip(texts, places):
+        for text, runs in zip(texts, blocks):
             words = (text.as_py() or "").encode().split()
             gone = 0
-            if starts.is_valid and words:
-                begin = starts.values.to_numpy()
-                removed = covered(begin[begin + window <= len(words)], window, len(words))
+            if runs.is_valid:
+                begin, windows = (f.to_numpy() for f in runs.values.flatten())
+                fits = begin + windows + window - 1 <= len(words)
+                removed = covered(begin[fits], (windows + window - 1)[fits], len(words))
                 gone = int(removed.sum())
                 words = [w for w, r in zip(words, removed.tolist()) if not r]
             rows.append((len(words) + gone, gone, b" ".join(words).decode()))
@@ -116,6 +160,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
                                           ["n_words", "n_removed", "kept"])
 
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept")]
-    found = repeated_windows(docs, window).withColumnsRenamed({"doc_id": "repeat_id", "places": "repeat_places"})
-    joined = docs.select(*columns).join(found.hint("shuffle_hash"), F.col("doc_id") == F.col("repeat_id"), "left")
-    return joined.withColumn("outcome", keep("text", "repeat_places")).select(*[docs[c] for c in columns], "outcome.*")
+    others = F.struct(*[docs[c] for c in columns if c not in ("doc_id", "text")]).alias("others")
+    rows = docs.select("doc_id", "text", *([others] if len(columns) > 2 else []))
+    outcome = with_blocks(rows, repeated_windows(docs, window)).withColumn("outcome", keep("text", "blocks"))
+    return outcome.select(*[c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in columns], "outcome.*")

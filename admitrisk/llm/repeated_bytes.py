@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admitrisk.llm.rolling import RunHashes, byte_values, covered, portions, text_bytes
+from admitrisk.llm.rolling import RunHashes, byte_values, covered, portions, sliding_min, stored, text_bytes, with_blocks
 
 LENGTH = 200
 GRAM = 64
@@ -31,14 +31,6 @@ PLACE_BITS = np.uint64(26)
 BLOCK = "bucket bigint, whole bigint, doc_id bigint, first int, pivot int, windows int"
 
 
-def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    low, reach = values, 1
-    while 2 * reach <= width:
-        low, reach = np.minimum(low[:-reach], low[reach:]), 2 * reach
-    rest = width - reach
-    return np.minimum(low[:len(values) - width + 1], low[rest:rest + len(values) - width + 1])
-
-
 def _blocks(batch: pa.RecordBatch, text: np.ndarray, offsets: np.ndarray, bucket: np.ndarray, whole: np.ndarray,
             first: np.ndarray, pivot: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
     start = offsets[text]
@@ -58,7 +50,7 @@ def _first_blocks(length: int, gram: int):
             hashes = RunHashes(byte_values(2)[data])
             grams = hashes.every(gram)
             marked = (grams >> PLACE_BITS << PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
-            pivot = (_sliding_min(marked, length - gram + 1) & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
+            pivot = (sliding_min(marked, length - gram + 1) & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
             text = np.repeat(np.arange(len(batch)), np.diff(offsets))
             fits = text[:len(pivot)] == text[length - 1:]
             cut = np.ones(len(pivot) + 1, dtype=bool)
@@ -114,7 +106,7 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Da
     texts = docs.select("doc_id", "text")
     every = texts.where("doc_id is not null").mapInArrow(_first_blocks(length, gram), BLOCK)
     shared = every.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
-    repeated, still_open = _settle(every.join(shared, "bucket", "left_semi"))
+    repeated, still_open = _settle(stored(every.join(shared, "bucket", "left_semi")))
     for step in (STEP, 1):
         shorter = texts.join(_per_document(still_open, "first", "pivot", "windows"), "doc_id").mapInArrow(
             _shorter_blocks(length, step), BLOCK)
@@ -151,5 +143,5 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRA
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                           ["n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = docs.select("doc_id", "text").join(repeated_runs(docs, length, gram), "doc_id", "left")
+    joined = with_blocks(docs.select("doc_id", "text"), repeated_runs(docs, length, gram))
     return joined.select("doc_id", keep("text", "blocks").alias("outcome")).select("doc_id", "outcome.*")

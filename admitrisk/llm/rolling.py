@@ -13,6 +13,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from admitrisk.workspace import run_folder
 
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
@@ -92,7 +95,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def portions(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about ``size`` bytes of text each, and never less than one row."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
@@ -103,9 +106,34 @@ def portions(batches: Iterator[pa.RecordBatch], text: str = "text", size: int =
                 yield batch.slice(a, b - a)
 
 
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of the ``width`` values from each place on."""
+    low, reach = values, 1
+    while 2 * reach <= width:
+        low, reach = np.minimum(low[:-reach], low[reach:]), 2 * reach
+    rest = width - reach
+    return np.minimum(low[:len(values) - width + 1], low[rest:rest + len(values) - width + 1])
+
+
 def covered(starts: np.ndarray, lengths: np.ndarray | int, size: int) -> np.ndarray:
     """Which of ``size`` places lie in a run that begins at one of ``starts``."""
     change = np.zeros(size + 1, dtype=np.int64)
     np.add.at(change, starts, 1)
     np.add.at(change, starts + lengths, -1)
     return np.cumsum(change[:-1]) > 0
+
+
+def with_blocks(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` with the ``found`` blocks of each id, or null.
+
+    Documents without an id pass by the join, whose input then is the one that the
+    search for blocks has shuffled already, and Spark shuffles the texts once.
+    """
+    named = docs.where("doc_id is not null").join(found.hint("shuffle_hash"), "doc_id", "left")
+    return named.unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written as a table to the shared folder and read back."""
+    rows.write.parquet(path := run_folder(rows.sparkSession, "rows"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
