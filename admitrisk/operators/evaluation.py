@@ -175,7 +175,9 @@ def score_describe(long_scores: DataFrame, quantiles: Sequence[float] = (0.25, 0
                  F.max(F.when(F.col("_pos") == lo + 1, F.col("prediction"))).alias(f"_{name}_b"),
                  F.max(h - F.floor(h)).alias(f"_{name}_f")]
     aggs.append(F.max("prediction").alias("max"))
-    out = ranked.groupBy("classifier").agg(*aggs)
+    # A scorer without any score keeps its row, with count 0.
+    out = (long_scores.select("classifier").distinct().join(ranked.groupBy("classifier").agg(*aggs), "classifier", "left")
+           .withColumn("count", F.coalesce("count", F.lit(0))))
     for name in names:
         a, b, f = F.col(f"_{name}_a"), F.col(f"_{name}_b"), F.col(f"_{name}_f")
         out = out.withColumn(name, F.when(f == 0, a).otherwise(a + f * (F.coalesce(b, a) - a)))

@@ -58,7 +58,12 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[
     if value_col is not None:
         local = local.withColumn(
             "_lrun", F.sum(F.col(value_col)).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    out = local.join(offsets, ["_range", *group_cols], "inner").withColumn(
+    # Null-safe, so that rows of a null group keep their place.
+    starts = offsets.withColumnsRenamed({c: f"_g{i}" for i, c in enumerate(group_cols)}).withColumnRenamed("_range", "_r")
+    same = F.col("_range") == F.col("_r")
+    for i, c in enumerate(group_cols):
+        same = same & F.col(c).eqNullSafe(F.col(f"_g{i}"))
+    out = local.join(starts, same, "inner").drop("_r", *[f"_g{i}" for i in range(len(group_cols))]).withColumn(
         position_col, (F.col("_lpos") + F.col("_n0")).cast("bigint"))
     if value_col is not None:
         out = out.withColumn(running_col, F.coalesce(F.col("_lrun"), F.lit(0)) + F.col("_s0"))

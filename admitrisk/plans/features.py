@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,12 +76,11 @@ def build_features(members: DataFrame, tables: StudyTables, windows: StudyWindow
 
 
 def write_features(extracts: dict[str, DataFrame], target: str, run_key: str) -> DataFrame:
-    """Write each extract into the feature table partitioned by ``feature_type``; restartable.
+    """Write each extract into its own partition of ``run_key`` and type, and read that run back; restartable.
 
-    Each type replaces only its own partition, and a progress table records the
-    types finished for ``run_key``.  A rerun after a stop skips finished types and
-    rewrites an interrupted one, so the table never holds a type twice.  Columns
-    are matched by name.
+    A progress table records the types finished for ``run_key``.  A rerun after a
+    stop skips finished types and rewrites an interrupted one, so the table never
+    holds a type twice, and other runs in the same folder stay apart.
     """
     spark = next(iter(extracts.values())).sparkSession
     progress_path = target.rstrip("/") + "_progress"
@@ -90,14 +90,17 @@ def write_features(extracts: dict[str, DataFrame], target: str, run_key: str) ->
     for ftype in FEATURE_TYPES:
         if ftype not in extracts or ftype in done:
             continue
-        part = extracts[ftype].select(*FEATURE_COLUMNS)
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("feature_type").parquet(target))
+        part = extracts[ftype].select(*[c for c in FEATURE_COLUMNS if c != "feature_type"])
+        part.write.mode("overwrite").parquet(f"{_run_path(target, run_key)}/feature_type={ftype}")
         record = spark.createDataFrame([(run_key, ftype, dt.datetime.now())], PROGRESS_SCHEMA)
         table_append(record, progress_path, columns=PROGRESS_SCHEMA.names)
-    return read_features(spark, target)
+    return read_features(spark, target, run_key)
 
 
-def read_features(spark, target: str) -> DataFrame:
-    """The feature table in its five-column order."""
-    return spark.read.schema(FEATURE_SCHEMA).parquet(target).select(*FEATURE_COLUMNS)
+def _run_path(target: str, run_key: str) -> str:
+    return f"{target.rstrip('/')}/run_key={quote(run_key, safe='')}"
+
+
+def read_features(spark, target: str, run_key: str) -> DataFrame:
+    """The features of one run in their five-column order."""
+    return spark.read.schema(FEATURE_SCHEMA).parquet(_run_path(target, run_key)).select(*FEATURE_COLUMNS)

@@ -17,11 +17,13 @@ from admitrisk.functions.dates import study_windows
 from admitrisk.functions.tokens import token_ngrams
 from admitrisk.operators.cohort import (
     excluded_code,
+    exclusion_route,
     last_per_person,
     outcome_join_excluding,
     outcome_label,
     rows_per_person,
 )
+from admitrisk.operators.encoding import person_labels as labels_of
 from admitrisk.operators.encoding import person_sequence, validation_rows
 from admitrisk.operators.evaluation import (
     baseline_merge,
@@ -44,8 +46,8 @@ from admitrisk.operators.evaluation import (
 )
 from admitrisk.operators.features import drug_code_translate as translate_drug_codes
 from admitrisk.operators.sampling import stratified_holdout as holdout_split
-from admitrisk.plans.cohort import Cohort, build_cohort, flagged_people, labelled_candidates, rolling_cohort_counts
-from admitrisk.plans.features import feature_extracts, publish_members, restartable_members, write_features
+from admitrisk.plans.cohort import EXCLUDED_COLUMNS, Cohort, build_cohort, flagged_people, labelled_candidates, rolling_cohort_counts
+from admitrisk.plans.features import build_features, feature_extracts, publish_members, restartable_members, write_features
 from admitrisk.plans.training import TRAINING_COLUMNS, TrainingSet, build_training_set
 from admitrisk.settings import StudyConfig
 from admitrisk.sources.tables import StudyTables, snapshot_scan
@@ -81,15 +83,21 @@ def _training(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT)
     return built, build_training_set(features, built.cohort)
 
 
-def _validation_wide(training: TrainingSet) -> DataFrame:
+def _people(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
+    """Label, portion and baseline score of cohort members with features; writes no features and fits no encoder."""
+    built = _cohort(spark, data_dir, config)
+    features = build_features(built.cohort.select("mrn"), _tables(spark, data_dir), built.windows)
+    return materialize(labels_of(built.cohort, features.select("mrn").distinct()))
+
+
+def _validation_wide(people: DataFrame) -> DataFrame:
     """Validation people with the model-free scores: the vendor baseline and the label itself."""
-    return validation_rows(training.data).select(
+    return validation_rows(people).select(
         "mrn", "hospitalized", "portion", "baseline_risk", F.col("hospitalized").cast("double").alias("perfect"))
 
 
 def _baseline_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, training = _training(spark, data_dir)
-    return unpivot_scores(_validation_wide(training))
+    return unpivot_scores(_validation_wide(_people(spark, data_dir)))
 
 
 # ------------------------------------------------------------------ cohort jobs
@@ -136,7 +144,9 @@ def last_stay_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excluded_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates' outcome-window stays with a pregnancy or accident code (the side table)."""
-    return _cohort(spark, data_dir).excluded
+    t = _tables(spark, data_dir)
+    candidates = labelled_candidates(t.risk_snapshot, t.admissions, study_windows(DEFAULT.index_date))
+    return exclusion_route(candidates, DEFAULT.excluded_codes)[1].select(*EXCLUDED_COLUMNS)
 
 
 def cohort_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,8 +223,7 @@ def cohort_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     from admitrisk.sources.files import table_replace
     from admitrisk.settings import PERSON_KEY_WIDTH
     cohort = _cohort(spark, data_dir).cohort.withColumn("mrn", F.substring("mrn", 1, PERSON_KEY_WIDTH))
-    target = f"{run_folder(spark, 'publish')}/cohort"
-    table_replace(cohort, target)
+    target = f"{keyed_folder(spark, 'publish', data_dir, DEFAULT.index_date.isoformat())}/cohort"
     table_replace(cohort, target)
     published = spark.read.parquet(target)
     expected, got = cohort.count(), published.count()
@@ -312,24 +321,24 @@ def vocabulary_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label, portion and baseline score of each cohort member with features."""
-    return _training(spark, data_dir)[1].data.select("mrn", "hospitalized", "portion", "baseline_risk")
+    return _people(spark, data_dir)
 
 
 def training_set_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled binary token vector per person; the encoder is saved for later scoring."""
     _, training = _training(spark, data_dir)
-    training.encoder.write().overwrite().save(f"{run_folder(spark, 'encoder')}/encoder")
+    training.encoder.write().overwrite().save(f"{keyed_folder(spark, 'encoder', data_dir, DEFAULT.index_date.isoformat())}/encoder")
     return training.data.select(*TRAINING_COLUMNS)
 
 
 def split_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """People and hospitalised people per portion of the training set."""
-    return split_counts(_training(spark, data_dir)[1].data)
+    return split_counts(_people(spark, data_dir))
 
 
 def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train/test re-split of the training set, 33% test, stratified on the label."""
-    data = _training(spark, data_dir)[1].data.select("mrn", "hospitalized")
+    data = _people(spark, data_dir).select("mrn", "hospitalized")
     return holdout_split(data, "hospitalized", DEFAULT.holdout_test_rate, DEFAULT.holdout_seed).select(
         "mrn", "hospitalized", "split")
 
@@ -407,8 +416,8 @@ def token_admission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded random score per validation person (iteration 1)."""
-    _, training = _training(spark, data_dir)
-    return random_scores(validation_rows(training.data), seed=DEFAULT.split_seed, iteration=1)
+    people = _people(spark, data_dir)
+    return random_scores(validation_rows(people), seed=DEFAULT.split_seed, iteration=1)
 
 
 # ------------------------------------------------------------------- model jobs
@@ -477,7 +486,7 @@ def _wide_scores(training: TrainingSet, scores: dict[str, DataFrame]) -> DataFra
         model_scores = part if model_scores is None else model_scores.join(part, "mrn", "inner")
     people = validation_rows(training.data)
     model_scores = model_scores.join(random_scores(people, seed=DEFAULT.split_seed, iteration=1), "mrn", "inner")
-    return baseline_merge(model_scores, _validation_wide(training))
+    return baseline_merge(model_scores, _validation_wide(training.data))
 
 
 def _forest(spark: SparkSession, data_dir: str):
@@ -553,11 +562,11 @@ def results_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the model-free scorers' metrics for a new run to the results log; return that run's rows."""
     from admitrisk.plans.experiment import RESULT_COLUMNS, register_run
     from admitrisk.sources.files import table_append
-    _, training = _training(spark, data_dir)
+    people = _people(spark, data_dir)
     folder = _log_folder(spark, data_dir)
     run = register_run(spark, f"{folder}/ml_runs")
-    preds = threshold_predictions(unpivot_scores(_validation_wide(training)))
-    stats = {r.portion: r for r in split_counts(training.data).collect()}
+    preds = threshold_predictions(unpivot_scores(_validation_wide(people)))
+    stats = {r.portion: r for r in split_counts(people).collect()}
     train, test = stats.get("development"), stats.get("validation")
     rows = (confusion_matrix(preds)
             .withColumn("training_n", F.lit(train.n if train else 0).cast("bigint"))
@@ -573,10 +582,10 @@ def predictions_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one score per validation person and model-free scorer for a new run; return that run's rows."""
     from admitrisk.plans.experiment import register_run
     from admitrisk.sources.files import table_append
-    _, training = _training(spark, data_dir)
+    people = _people(spark, data_dir)
     folder = _log_folder(spark, data_dir)
     run = register_run(spark, f"{folder}/ml_runs")
-    rows = unpivot_scores(_validation_wide(training)).select(
+    rows = unpivot_scores(_validation_wide(people)).select(
         "mrn", F.lit(run).cast("bigint").alias("run_id"), F.lit(1).alias("iteration"), "classifier", "prediction")
     table_append(rows, f"{folder}/ml_predictions", partition_by=("run_id",))
     logged = spark.read.parquet(f"{folder}/ml_predictions").where(F.col("run_id") == run)
@@ -586,10 +595,9 @@ def predictions_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide validation score table as CSV with a header and read it back with its schema."""
     from admitrisk.sources.files import csv_sink, csv_source
-    _, training = _training(spark, data_dir)
-    wide = _validation_wide(training)
-    path = f"{run_folder(spark, 'scores')}/scores_csv"
-    csv_sink(wide, path)
+    people = _people(spark, data_dir)
+    wide = _validation_wide(people)
+    path = f"{keyed_folder(spark, 'scores', data_dir, DEFAULT.index_date.isoformat())}/scores_csv"
     csv_sink(wide, path)
     return csv_source(spark, path, wide.schema)
 

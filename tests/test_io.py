@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from admitrisk.plans import jobs
@@ -38,7 +39,7 @@ def test_feature_table_restarts_without_doubling(spark, sf0001):
     target = f"{folder}/features"
     partial = {k: extracts[k] for k in ("agegender", "rx", "lab")}
     write_features(partial, target, run_key="2016-05-01")
-    assert {r[0] for r in read_features(spark, target).select("feature_type").distinct().collect()} == \
+    assert {r[0] for r in read_features(spark, target, "2016-05-01").select("feature_type").distinct().collect()} == \
         {"agegender", "rx", "lab"}
     full = write_features(extracts, target, run_key="2016-05-01")
     again = write_features(extracts, target, run_key="2016-05-01")
@@ -63,7 +64,7 @@ def test_csv_round_trip_is_exact(spark):
 
 def test_score_csv_job_round_trips(spark, sf001):
     back = jobs.score_csv_roundtrip(spark, sf001)
-    wide = jobs._validation_wide(jobs._training(spark, sf001)[1])
+    wide = jobs._validation_wide(jobs._people(spark, sf001))
     assert sorted(back.collect(), key=str) == sorted(wide.collect(), key=str)
 
 
@@ -97,3 +98,23 @@ def test_cohort_build_replaces_its_tables(spark, sf0001):
     first = jobs.cohort_build(spark, sf0001).count()
     again = jobs.cohort_build(spark, sf0001)
     assert again.count() == first == again.select("mrn").distinct().count()
+
+
+def test_append_refuses_unknown_columns(spark):
+    path = f"{run_folder(spark, 'test_unknown')}/t"
+    table_append(spark.createDataFrame([(1,)], "a int"), path)
+    with pytest.raises(ValueError, match="no column b"):
+        table_append(spark.createDataFrame([(1, 2)], "a int, b int"), path)
+
+
+def test_runs_in_one_feature_folder_stay_apart(spark):
+    """Month B has no procedures; writing it between two writes of month A changes neither."""
+    columns = "mrn string, feature_date date, feature_type string, feature_code string, feature_result string"
+    target = f"{run_folder(spark, 'test_months')}/features"
+
+    def month(**codes):
+        return {t: spark.createDataFrame([("p", None, t, c, None) for c in values], columns) for t, values in codes.items()}
+
+    a, b = month(dx=["A1"], px=["11111"]), month(dx=["B1"], px=[])
+    for extracts, key, expected in ((a, "A", {"A1", "11111"}), (b, "B", {"B1"}), (a, "A", {"A1", "11111"})):
+        assert {r["feature_code"] for r in write_features(extracts, target, run_key=key).collect()} == expected

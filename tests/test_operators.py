@@ -240,3 +240,12 @@ def test_token_rates_count_each_person_once_and_include_people_without_tokens(sp
     assert math.isclose(got["dx:A"].lift, 0.5 / 0.5) and math.isclose(got["rx:1"].lift, 1.0 / 0.5)
     none = spark.createDataFrame([(0, ["dx:A"]), (0, ["dx:B"])], "hospitalized int, tokens array<string>")
     assert all(r.lift is None and r.rate == 0.0 for r in token_rates(none).collect())
+
+
+def test_null_groups_and_unscored_scorers_keep_their_rows(spark):
+    rows = spark.createDataFrame([("a", None, 0.5), ("b", None, 0.1), ("c", "g", 0.2)], "mrn string, stratum string, prediction double")
+    placed = ordered_positions(rows, ["stratum"], [F.col("prediction").asc()], position_col="place").collect()
+    assert {(r["mrn"], r["place"]) for r in placed} == {("b", 1), ("a", 2), ("c", 1)}
+    scores = spark.createDataFrame([("a", "x", None), ("a", "y", 0.3)], "mrn string, classifier string, prediction double")
+    described = {r["classifier"]: r for r in score_describe(scores).collect()}
+    assert described["x"]["count"] == 0 and described["x"]["mean"] is None and described["y"]["count"] == 1
