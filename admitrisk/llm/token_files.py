@@ -43,8 +43,28 @@ def word_pieces(definition: str) -> PieceIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return PieceIds(split_words, lambda words: [
-        encoded.ids for encoded in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+    def encode(words: list[str]) -> list[list[int]]:
+        """Spellings that differ in ASCII case, or in a comma or full stop behind letters, share the work."""
+        parts = [_parts(word) for word in words]
+        distinct = {part for pair in parts for part in pair if part}
+        # Small ASCII letters are one pre-token and need no normalisation: the merges alone decide.
+        plain = {part for part in distinct if part.isascii() and part.isalpha()}
+        others = list(distinct - plain)
+        encoded = tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        ids = {"": []} | {part: e.ids for part, e in zip(others, encoded)}
+        ids |= {part: [token.id for token in tokenizer.model.tokenize(part)] for part in plain}
+        return [ids[core] + ids[tail] for core, tail in parts]
+
+    return PieceIds(split_words, encode)
+
+
+def _parts(word: str) -> tuple[str, str]:
+    """A word in two parts with the same ids: the tokenizer lower-cases, and no token joins letters and signs."""
+    if not word.isascii():
+        return word, ""
+    word = word.lower()
+    return (word[:-1], word[-1]) if word[-1] in ",." and word[:-1].isalpha() else (word, "")
 
 
 def read_definition(folder: str | None = None, name: str = VOCABULARY) -> str:
