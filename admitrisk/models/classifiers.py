@@ -23,6 +23,13 @@ def random_forest(seed: int, trees: int = 10, max_depth: int = 6) -> RandomFores
                                   maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed)
 
 
+def fit_forest(train: DataFrame, seed: int, trees: int = 10, max_depth: int = 6, key: str = "mrn"):
+    """Fit a forest on rows in a fixed order, since each tree draws its sample by row position."""
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = train.repartition(parts, key).sortWithinPartitions(key)
+    return random_forest(seed, trees, max_depth).fit(ordered)
+
+
 def gaussian_nb() -> NaiveBayes:
     """Gaussian naive Bayes: class priors, per-token means and variances (+1e-9 x the largest)."""
     return NaiveBayes(featuresCol="features", labelCol="label", modelType="gaussian")

@@ -3,12 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.pipeline import Pipeline
-
-
-def fit_pipeline(stages, train):
-    """Fit encoder and classifier together so they are saved as one unit."""
-    return Pipeline(stages=list(stages)).fit(train)
 
 
 def save_model(model, path: str) -> None:

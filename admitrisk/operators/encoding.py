@@ -52,8 +52,15 @@ def vocabulary(pairs: DataFrame, token_col: str = "token") -> DataFrame:
     return numbered.select("feature", (F.col("_p") - 1).cast("int").alias("idx"))
 
 
+# Longest vocabulary that an encoder holds, and that is therefore brought to Spark's driver.
+VOCABULARY_LIMIT = 5_000_000
+
+
 def vocabulary_list(vocab: DataFrame) -> list[str]:
-    """The vocabulary in index order, for the encoder; its size bounds the model anyway."""
+    """The vocabulary in index order, for the encoder; one beyond the limit is an error."""
+    size = vocab.count()
+    if size > VOCABULARY_LIMIT:
+        raise ValueError(f"a vocabulary of {size} tokens is too long to encode; raise min_people to shorten it")
     return [r[0] for r in vocab.orderBy("idx").select("feature").collect()]
 
 

@@ -189,9 +189,17 @@ def random_scores(people: DataFrame, seed: int, iteration: int = 1, col: str = "
     return people.select("mrn", seeded_uniform("mrn", f"{seed}:{iteration}").alias(col))
 
 
-def perfect_scores(people: DataFrame, label: str = "hospitalized", col: str = "perfect") -> DataFrame:
-    """The label as a score: the best possible ranking."""
-    return people.select("mrn", F.col(label).cast("double").alias(col))
+def ranking_auc(long_scores: DataFrame, label: str = "hospitalized", by: str = "classifier") -> DataFrame:
+    """Per scorer, the chance that a positive scores above a negative, ties counting half.
+
+    People are first counted per distinct score; the negatives below each score come from the
+    distributed running total.  NULL where a scorer has no positives or no negatives.
+    """
+    counts = long_scores.where(F.col("prediction").isNotNull()).groupBy(by, "prediction").agg(
+        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"))
+    ranked = ordered_positions(counts, [by], [F.col("prediction").asc()], value_col="_neg", running_col="_upto")
+    won = F.sum(F.col("_pos") * (F.col("_upto") - F.col("_neg") / 2))
+    return ranked.groupBy(by).agg(F.try_divide(won, F.sum("_pos") * F.sum("_neg")).cast("double").alias("auc"))
 
 
 def preview(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:

@@ -74,6 +74,25 @@ def with_column_labels(df: DataFrame, labels: dict[str, str]) -> DataFrame:
     return df
 
 
+MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+
+
+def cohort_description(windows: StudyWindows) -> str:
+    """What a cohort table holds: its registry month and its first and last outcome day."""
+    first, last = (f"{d.day:02d}{MONTH_NAMES[d.month - 1]}{d.year}" for d in (windows.outcome_start, windows.outcome_end))
+    return f"Comorbs/preds from acg_{windows.snapshot_month}; IP counts between {first} and {last}"
+
+
+def with_description(cohort: DataFrame, text: str) -> DataFrame:
+    """Attach a description of the whole table to its key column; Parquet keeps it, also without rows."""
+    return cohort.withMetadata("mrn", {"table_label": text})
+
+
+def description_of(table: DataFrame) -> str | None:
+    """The description that :func:`with_description` attached."""
+    return table.schema["mrn"].metadata.get("table_label")
+
+
 def build_cohort(snapshots: DataFrame, stays: DataFrame, config: StudyConfig = StudyConfig()) -> Cohort:
     """The study cohort for ``config.index_date``.
 

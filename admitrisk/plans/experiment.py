@@ -4,7 +4,7 @@ Logs are append-only Parquet tables under one folder: ``ml_runs`` (run id and
 time), ``ml_results`` (split sizes, confusion cells and accuracy per run,
 iteration and classifier) and ``ml_predictions`` (one score per validation
 person, scorer, run and iteration, partitioned by run).  The wide score table
-of the last iteration is also written as a CSV file with a header.
+of each iteration is also written as CSV with a header.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from admitrisk.models.classifiers import gaussian_nb, label_column, linear_svm, random_forest, score_model
+from admitrisk.models.classifiers import fit_forest, gaussian_nb, label_column, linear_svm, score_model
 from admitrisk.models.discriminant import LinearDiscriminant
 from admitrisk.models.kernel_svm import KernelSVM
 from admitrisk.models.perceptron import Perceptron
@@ -62,18 +62,17 @@ def save_fitted(spark: SparkSession, model, path: str) -> None:
 
 def fit_classifier(name: str, training: TrainingSet, train: DataFrame, n_train: int,
                    config: StudyConfig, iteration: int):
-    """Fit one named classifier on labelled development rows."""
+    """Fit one named classifier on labelled development rows; only the forest's draws change with ``iteration``."""
     if name == "random_forest":
-        return random_forest(seed=iteration, trees=config.forest_trees, max_depth=config.forest_max_depth).fit(train)
+        return fit_forest(train, seed=iteration, trees=config.forest_trees, max_depth=config.forest_max_depth)
     if name == "gaussian_nb":
         return gaussian_nb().fit(train)
     if name == "linear_svm":
         return linear_svm(n_train, c=config.svm_c).fit(train)
     if name == "perceptron":
-        return Perceptron(training.size, max_iter=config.perceptron_max_iter, tol=config.perceptron_tol,
-                          seed=iteration).fit(train)
+        return Perceptron(training.size, max_iter=config.perceptron_max_iter, tol=config.perceptron_tol).fit(train)
     if name == "rbf_svm":
-        return KernelSVM(training.size, c=config.svm_c, dims=config.rff_dimensions, seed=iteration).fit(train)
+        return KernelSVM(training.size, c=config.svm_c, dims=config.rff_dimensions).fit(train)
     if name == "lda":
         return LinearDiscriminant().fit(train)
     raise ValueError(f"unknown classifier {name}")
@@ -141,7 +140,7 @@ def run_experiment(training: TrainingSet, folder: str, config: StudyConfig = Stu
             for name, s in scores.items():
                 wide = wide.join(s, "mrn", "left")
             wide = wide.join(random_scores(people, seed=config.split_seed, iteration=iteration), "mrn", "left")
-            csv_sink(wide, f"{folder}/scores_csv")
+            csv_sink(wide, f"{folder}/scores_csv/run={run}/iteration={iteration}")
             long = scores_unpivot(wide, ids=("mrn",), skip=(*SCORE_SKIP, "perfect")).select(
                 "mrn", F.lit(run).cast("bigint").alias("run_id"), F.lit(iteration).alias("iteration"),
                 "classifier", "prediction")

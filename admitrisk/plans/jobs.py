@@ -9,6 +9,8 @@ the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from admitrisk.operators.cohort import (
     rows_per_person,
 )
 from admitrisk.operators.encoding import person_labels as labels_of
-from admitrisk.operators.encoding import person_sequence, validation_rows
+from admitrisk.operators.encoding import development_rows, person_sequence, validation_rows
 from admitrisk.operators.evaluation import (
     baseline_merge,
     gains_compare,
@@ -34,6 +36,7 @@ from admitrisk.operators.evaluation import (
     precision_at_k as top_k_precision,
     preview,
     random_scores,
+    ranking_auc,
     score_describe as describe_scores,
     score_minmax as minmax_scores,
     score_standardize as standardize_scores,
@@ -44,10 +47,24 @@ from admitrisk.operators.evaluation import (
     token_rates,
     confusion_matrix,
 )
+from admitrisk.operators.features import FEATURE_COLUMNS
 from admitrisk.operators.features import drug_code_translate as translate_drug_codes
+from admitrisk.operators.ranking import ordered_positions
 from admitrisk.operators.sampling import stratified_holdout as holdout_split
-from admitrisk.plans.cohort import EXCLUDED_COLUMNS, Cohort, build_cohort, flagged_people, labelled_candidates, rolling_cohort_counts
-from admitrisk.plans.features import build_features, feature_extracts, publish_members, restartable_members, write_features
+from admitrisk.plans.cohort import (
+    EXCLUDED_COLUMNS,
+    Cohort,
+    build_cohort,
+    cohort_description,
+    description_of,
+    flagged_people,
+    labelled_candidates,
+    rolling_cohort_counts,
+    with_description,
+)
+from admitrisk.plans.features import FEATURE_SCHEMA, build_features, feature_extracts, publish_members, restartable_members, write_features
+from admitrisk.plans.months import monthly_tokens, token_shares
+from admitrisk.plans.saved_study import SavedStudy, load_study, save_study
 from admitrisk.plans.training import TRAINING_COLUMNS, TrainingSet, build_training_set
 from admitrisk.settings import StudyConfig
 from admitrisk.sources.tables import StudyTables, snapshot_scan
@@ -282,8 +299,12 @@ def drug_code_translate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All seven extracts of cohort members in one feature table (written, partitioned by type)."""
-    return _features(spark, data_dir)[1]
+    """All seven extracts of cohort members in one feature table by type, which replaces the one of an earlier run."""
+    from admitrisk.sources.files import table_replace
+    built = _cohort(spark, data_dir)
+    path = f"{keyed_folder(spark, 'features', data_dir, DEFAULT.index_date.isoformat())}/features"
+    table_replace(build_features(built.cohort.select("mrn"), _tables(spark, data_dir), built.windows), path, ["feature_type"])
+    return spark.read.schema(FEATURE_SCHEMA).parquet(path).select(*FEATURE_COLUMNS)
 
 
 def feature_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +316,7 @@ def feature_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     built = _cohort(spark, data_dir)
     run_key = DEFAULT.index_date.isoformat()
-    folder = keyed_folder(spark, "feature_table", data_dir, run_key, code_fingerprint(), input_fingerprint(data_dir))
+    folder = keyed_folder(spark, "feature_table", data_dir, run_key, code_fingerprint(), input_fingerprint(spark, data_dir))
     members = restartable_members(built.cohort, folder, run_key)
     extracts = feature_extracts(members, _tables(spark, data_dir), built.windows)
     return write_features(extracts, f"{folder}/features", run_key=run_key)
@@ -409,7 +430,6 @@ def token_admission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     A screening view of single features next to the forest's importances;
     validation people are left out so the view never looks at held-out labels.
     """
-    from admitrisk.operators.encoding import development_rows
     _, training = _training(spark, data_dir)
     return token_rates(development_rows(training.data).select("hospitalized", "tokens"))
 
@@ -490,23 +510,21 @@ def _wide_scores(training: TrainingSet, scores: dict[str, DataFrame]) -> DataFra
 
 
 def _forest(spark: SparkSession, data_dir: str):
-    from admitrisk.models.classifiers import label_column, random_forest
-    from admitrisk.operators.encoding import development_rows
+    from admitrisk.models.classifiers import fit_forest, label_column
     _, training = _training(spark, data_dir)
     train = development_rows(label_column(training.data))
-    return training, random_forest(seed=1, trees=DEFAULT.forest_trees, max_depth=DEFAULT.forest_max_depth).fit(train)
+    return training, fit_forest(train, seed=1, trees=DEFAULT.forest_trees, max_depth=DEFAULT.forest_max_depth)
 
 
 def importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vocabulary token with its forest importance and rank; also written as a CSV file."""
-    from admitrisk.operators.ranking import ordered_positions
     from admitrisk.plans.experiment import forest_importances
     from admitrisk.sources.files import csv_sink
     training, forest = _forest(spark, data_dir)
     imp = forest_importances(forest, training.vocab)
     ranked = ordered_positions(imp, [], [F.col("importance").desc(), F.col("feature").asc()], position_col="rank")
     ranked = materialize(ranked.select("feature", "importance", F.col("rank").cast("int")))
-    csv_sink(ranked, f"{run_folder(spark, 'importances')}/feature_importances_csv")
+    csv_sink(ranked, f"{keyed_folder(spark, 'importances', data_dir, DEFAULT.index_date.isoformat())}/feature_importances_csv")
     return ranked
 
 
@@ -523,7 +541,7 @@ def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each person's features by their label; a forest must then score every validation person right."""
     from admitrisk.models.classifiers import label_column, random_forest
-    from admitrisk.operators.encoding import development_rows, token_encoder, vocabulary, vocabulary_list
+    from admitrisk.operators.encoding import token_encoder, vocabulary, vocabulary_list
     _, training = _training(spark, data_dir)
     leaked = label_column(training.data.select(
         "mrn", "hospitalized", "portion", F.array(F.col("hospitalized").cast("string")).alias("tokens")))
@@ -538,26 +556,144 @@ def label_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "accuracy", F.col("correct") / F.col("test_n"))
 
 
+def _study_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the study of these inputs and this code keeps its encoder and forest."""
+    return keyed_folder(spark, "saved_study", data_dir, DEFAULT.index_date.isoformat(), code_fingerprint(),
+                        input_fingerprint(spark, data_dir))
+
+
+def _saved_study(spark: SparkSession, data_dir: str) -> SavedStudy:
+    """The saved encoder and forest; the study runs first where none are saved yet."""
+    folder = _study_folder(spark, data_dir)
+    study = load_study(spark, folder)
+    if study is None:
+        save_study(_training(spark, data_dir)[1], folder, DEFAULT)
+        study = load_study(spark, folder)
+    return study
+
+
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the encoder and forest as one pipeline, reload it, and score validation people both ways."""
+    """Save the encoder and forest, reload them, and score validation people both ways."""
     from pyspark.ml.functions import vector_to_array
-    from admitrisk.models.classifiers import label_column, random_forest
-    from admitrisk.models.store import fit_pipeline, load_pipeline, save_model
-    from admitrisk.operators.encoding import development_rows
     _, training = _training(spark, data_dir)
-    data = label_column(training.data.drop("features"))
-    pipeline = fit_pipeline([training.encoder, random_forest(seed=1, trees=DEFAULT.forest_trees,
-                                                             max_depth=DEFAULT.forest_max_depth)],
-                            development_rows(data))
-    path = f"{run_folder(spark, 'model_store')}/forest_pipeline"
-    save_model(pipeline, path)
-    reloaded = load_pipeline(path)
-    val = validation_rows(data)
-    before = pipeline.transform(val).select("mrn", vector_to_array("probability")[1].alias("score_before"))
-    after = reloaded.transform(val).select("mrn", vector_to_array("probability")[1].alias("score_after"))
+    folder = _study_folder(spark, data_dir)
+    fitted = save_study(training, folder, DEFAULT)
+    val = validation_rows(training.data).drop("features")
+    before = fitted.transform(val).select("mrn", vector_to_array("probability")[1].alias("score_before"))
+    after = load_study(spark, folder).model.transform(val).select("mrn", vector_to_array("probability")[1].alias("score_after"))
     return before.join(after, "mrn", "inner")
 
 
+def new_month_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People of the next registry month (index month 2016-06) ranked by the saved forest, for case management.
+
+    Nothing is fitted on the new month and no stays are read: they lie in the future when the list is made.
+    """
+    study = _saved_study(spark, data_dir)
+    t = _tables(spark, data_dir)
+    windows = study_windows(dt.date(2016, 6, 1), DEFAULT.lookback_months, DEFAULT.horizon_months)
+    people = materialize(flagged_people(t.risk_snapshot, windows).select("mrn").distinct())
+    scored = study.score(build_features(people, t, windows))
+    return ordered_positions(scored, [], [F.col("score").desc(), F.col("mrn").asc()], position_col="rank").select(
+        "mrn", "known_tokens", "unknown_tokens", "score", "rank")
+
+
+def later_month_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision of the saved forest and of the vendor's score in the study's month and the two after it.
+
+    People that the forest was trained on are left out of every month.
+    """
+    study = _saved_study(spark, data_dir)
+    t = _tables(spark, data_dir)
+    trained = development_rows(_cohort(spark, data_dir).cohort).select("mrn")
+    months = [dt.date(2016, m, 1) for m in (5, 6, 7)]
+    scorers = ["random_forest", "baseline_risk"]
+    scored = []
+    for month in months:
+        built = _cohort(spark, data_dir, replace(DEFAULT, index_date=month))
+        people = materialize(built.cohort.join(trained, "mrn", "left_anti"))
+        scores = study.score(build_features(people.select("mrn"), t, built.windows))
+        scored.append(people.join(scores, "mrn").select(
+            F.lit(month.strftime("%Y%m")).alias("index_month"), "mrn", F.col("was_hospitalized").alias("hospitalized"),
+            F.col("score").alias("random_forest"), F.col("probability_ip_hosp").alias("baseline_risk")))
+    long = materialize(reduce(DataFrame.unionByName, scored).unpivot(
+        ["index_month", "mrn", "hospitalized"], scorers, "classifier", "prediction"))
+    by = ["index_month", "classifier"]
+    people = long.groupBy(*by).agg(F.count(F.lit(1)).alias("people"), F.sum("hospitalized").cast("bigint").alias("hospitalized"))
+    # A month without anyone to score keeps its rows.
+    every = spark.createDataFrame([(m.strftime("%Y%m"), s) for m in months for s in scorers], "index_month string, classifier string")
+    return (every.join(people, by, "left").join(top_k_precision(long, DEFAULT.top_k, by=by), by, "left")
+            .fillna(0, ["people", "hospitalized", "k_used", "detected"])
+            .select(*by, "people", "hospitalized", "k_used", "detected", "precision"))
+
+
+def monthly_token_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each index month's people holding each token, 2016-01 to 2016-07, and whether the saved encoder knows it."""
+    tokens = materialize(monthly_tokens(_tables(spark, data_dir), [dt.date(2016, m, 1) for m in range(1, 8)], DEFAULT))
+    return token_shares(tokens, _saved_study(spark, data_dir).vocab)
+
+
+def cohort_month_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cohort table per index month, 2016-01 to 2016-07, each with a description; lists what is stored."""
+    from admitrisk.sources.files import table_replace
+    t = _tables(spark, data_dir)
+    folder = keyed_folder(spark, "cohort_months", data_dir)
+    listed = []
+    for number in range(1, 8):
+        month = dt.date(2016, number, 1)
+        built = build_cohort(t.risk_snapshot, t.admissions, replace(DEFAULT, index_date=month))
+        path = f"{folder}/{month:%Y%m}"
+        table_replace(with_description(built.cohort, cohort_description(built.windows)), path)
+        stored = spark.read.parquet(path)
+        listed.append(stored.agg(F.count(F.lit(1)).alias("people"), F.count_if(F.col("was_hospitalized") == 1).alias("hospitalized"))
+                      .select(F.lit(f"{month:%Y%m}").alias("index_month"), F.lit(description_of(stored)).alias("table_label"),
+                              "people", "hospitalized"))
+    return reduce(DataFrame.unionByName, listed)
+
+
+def iterated_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole experiment five times under one run, to see how far results depend on the seeds."""
+    from admitrisk.plans.experiment import run_experiment
+    _, training = _training(spark, data_dir)
+    return run_experiment(training, _log_folder(spark, data_dir), DEFAULT, iterations=5).results
+
+
+def data_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and ranking quality of forests that see claims only, clinical data only, or both.
+
+    Everyone in the training set takes part each time, also people without a token of the source.
+    """
+    from admitrisk.models.classifiers import fit_forest, label_column, score_model
+    from admitrisk.operators.encoding import token_encoder
+    _, training = _training(spark, data_dir)
+    data = label_column(training.data.drop("features"))
+    claims, clinical = ("rx", "dx", "px"), ("lab", "bmi", "bp")
+    scored, sizes = [], []
+    for source, types in (("claims", claims), ("clinical", clinical), ("combined", claims + clinical)):
+        vocab = [t for t in training.vocab_list if t.split(":")[0] in ("agegender", *types)]
+        sizes.append((source, len(vocab)))
+        encoded = token_encoder(vocab).transform(data)
+        forest = fit_forest(development_rows(encoded), seed=1, trees=DEFAULT.forest_trees, max_depth=DEFAULT.forest_max_depth)
+        test = validation_rows(encoded)
+        scored.append(score_model(forest, test).join(test.select("mrn", "hospitalized"), "mrn").select(
+            "mrn", "hospitalized", F.lit(source).alias("source"), F.col("score").alias("prediction")))
+    long = materialize(reduce(DataFrame.unionByName, scored))
+    people = long.groupBy("source").agg(F.count(F.lit(1)).alias("test_n"))
+    return (spark.createDataFrame(sizes, "source string, n_tokens int").join(people, "source", "left")
+            .join(top_k_precision(long, DEFAULT.top_k, by=["source"]), "source", "left")
+            .join(ranking_auc(long, by="source"), "source", "left").fillna(0, ["test_n", "k_used", "detected"])
+            .select("source", "n_tokens", "test_n", "k_used", "detected", "precision", "auc"))
+
+
+def gains_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of both numbers of the stacked gains curves of all six scorers."""
+    numbers = ["num_examined", "num_detected"]
+    points = model_gains(spark, data_dir).select(
+        F.concat_ws(":", "classifier", "num_examined").alias("mrn"), *[F.col(c).cast("double").alias(c) for c in numbers])
+    return describe_scores(points.unpivot(["mrn"], numbers, "classifier", "prediction")).withColumnRenamed(
+        "classifier", "column_name")
+
+
 def results_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the model-free scorers' metrics for a new run to the results log; return that run's rows."""
     from admitrisk.plans.experiment import RESULT_COLUMNS, register_run

@@ -8,11 +8,14 @@ it.  Only a local session without that setting gets a folder of its own.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -54,24 +57,27 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def code_fingerprint() -> str:
     """A digest of this package's source, so restartable output is never reused across code changes."""
-    root = os.path.dirname(os.path.abspath(__file__))
     digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(f for f in files if f.endswith(".py")):
-            with open(os.path.join(folder, name), "rb") as fh:
-                digest.update(name.encode())
-                digest.update(fh.read())
+    for source in _sources(resources.files(__package__)):
+        digest.update(source.name.encode())
+        digest.update(source.read_bytes())
     return digest.hexdigest()[:16]
 
 
-def input_fingerprint(data_dir: str) -> str:
-    """Sizes and modification times of the files under a local input folder (the path for remote ones)."""
-    if "://" in data_dir and not data_dir.startswith("file:"):
-        return data_dir
-    base = data_dir.removeprefix("file:")
-    parts = []
-    for folder, _, files in sorted(os.walk(base)):
-        for name in sorted(files):
-            st = os.stat(os.path.join(folder, name))
-            parts.append(f"{os.path.relpath(os.path.join(folder, name), base)}:{st.st_size}:{st.st_mtime_ns}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+def _sources(folder: Traversable) -> Iterator[Traversable]:
+    """The package's Python files in name order, installed as a folder or as a zip."""
+    for entry in sorted(folder.iterdir(), key=lambda e: e.name):
+        if entry.is_dir():
+            yield from _sources(entry)
+        elif entry.name.endswith(".py"):
+            yield entry
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the paths, sizes and modification times of the files under an input folder.
+
+    Spark lists the files, so any storage that it can read is covered; their contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(data_dir)
+    number = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "-".join(map(str, files.agg(F.count(F.lit(1)), F.sum(number)).first()))

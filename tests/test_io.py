@@ -118,3 +118,18 @@ def test_runs_in_one_feature_folder_stay_apart(spark):
     a, b = month(dx=["A1"], px=["11111"]), month(dx=["B1"], px=[])
     for extracts, key, expected in ((a, "A", {"A1", "11111"}), (b, "B", {"B1"}), (a, "A", {"A1", "11111"})):
         assert {r["feature_code"] for r in write_features(extracts, target, run_key=key).collect()} == expected
+
+
+def test_changed_inputs_are_noticed(spark):
+    from admitrisk.workspace import input_fingerprint
+    folder = run_folder(spark, "test_inputs")
+    spark.range(3).write.parquet(f"{folder}/t.parquet")
+    before = input_fingerprint(spark, folder)
+    assert input_fingerprint(spark, folder) == before
+    spark.range(3).write.mode("append").parquet(f"{folder}/t.parquet")
+    assert input_fingerprint(spark, folder) != before
+
+
+def test_a_second_extraction_leaves_one_feature_table(spark, sf0001):
+    first = jobs.feature_extract(spark, sf0001).count()
+    assert jobs.feature_extract(spark, sf0001).count() == first > 0

@@ -133,3 +133,22 @@ def test_fourier_map_is_the_same_with_and_without_the_row_cache():
     uncached = fourier_features(indices, seed=4, dims=32, gamma=0.002, chunk=64,
                                 cache=ProjectionCache(4, 32, 0.002, max_entries=0))
     assert np.array_equal(np.vstack(cached), np.vstack(uncached))
+
+
+def test_perceptron_does_not_depend_on_partitions(training):
+    from admitrisk.models.perceptron import Perceptron
+    one, eight = (Perceptron(training.size).fit(training.data.repartition(n)).weights for n in (1, 8))
+    assert one.any() and np.array_equal(one, eight)
+
+
+def test_probability_curve_is_fitted_on_people_the_svm_has_not_seen(training, monkeypatch):
+    from admitrisk.models import kernel_svm
+    from admitrisk.models.classifiers import label_column
+    counts = {}
+    fit_svm, fit_curve = kernel_svm.LinearSVC.fit, kernel_svm.probability_calibrate
+    monkeypatch.setattr(kernel_svm.LinearSVC, "fit", lambda self, df: counts.update(svm=df.count()) or fit_svm(self, df))
+    monkeypatch.setattr(kernel_svm, "probability_calibrate",
+                        lambda df, *columns: counts.update(curve=df.count()) or fit_curve(df, *columns))
+    kernel_svm.KernelSVM(training.size, dims=16, max_iter=2).fit(label_column(training.data))
+    held = training.data.where(kernel_svm.held_back("mrn")).count()
+    assert counts == {"svm": training.data.count() - held, "curve": held} and held > 0
