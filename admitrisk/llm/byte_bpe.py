@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,13 @@ def sentencepiece_model(ranks: bytes) -> bytes:
     return model.SerializeToString()
 
 
+def _letters(strings: list[bytes]) -> list[str]:
+    """Byte strings as the model spells them, all written in one step."""
+    numbers = np.frombuffer(b"".join(strings), np.uint8).astype("<u2") + np.uint16(FIRST_LETTER)
+    text, ends = numbers.tobytes().decode("utf-16-le"), list(accumulate(map(len, strings), initial=0))
+    return [text[start:end] for start, end in pairwise(ends)]
+
+
 class Codec:
     """Encodes pre-tokens with sentencepiece, and decodes ids by the inverse mapping."""
 
@@ -70,10 +78,10 @@ class Codec:
 
     def _encode(self, pre_tokens: list[str]) -> list[list[int]]:
         """Ids of pre-tokens; one that is itself in the vocabulary is one id, whether or not merges lead there."""
-        written = [p.encode().decode("latin-1").translate(TO_LETTERS) for p in pre_tokens]
         whole, rank_of = self.ids, self.rank_of
-        return [[whole[b]] if (b := p.encode()) in whole else [rank_of[i] for i in merged]
-                for p, merged in zip(pre_tokens, self.model.encode(written, num_threads=1))]
+        spelled = [p.encode() for p in pre_tokens]
+        merged = iter(self.model.encode(_letters([b for b in spelled if b not in whole]), num_threads=1))
+        return [[whole[b]] if b in whole else [rank_of[i] for i in next(merged)] for b in spelled]
 
     def decode(self, rows: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids."""

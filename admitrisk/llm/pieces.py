@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,29 +21,25 @@ class PieceIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[str, int] = {}
+        # A piece gets the next place when it is first looked up.
+        self.places: defaultdict[str, int] = defaultdict(count().__next__)
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
 
-    def _learn(self, pieces: list[str]) -> None:
-        new = [p for p in set(pieces) if p not in self.places]
-        if len(self.places) + len(new) > MOST_PIECES and self.places:
-            self._forget()
-            new = list(set(pieces))
+    def _learn(self) -> None:
+        """Encode the pieces that have a place but no ids yet: the latest ones."""
+        new = list(islice(reversed(self.places), len(self.places) - len(self.starts) + 1))[::-1]
         rows = self.encode(new)
-        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
         ends = self.starts[-1] + np.cumsum(np.fromiter(map(len, rows), np.int64, len(rows)))
         self.starts = np.concatenate([self.starts, ends])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(rows), np.int32)])
 
     def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in turn, and how many each text has."""
+        if len(self.places) > MOST_PIECES:
+            self._forget()
         rows = [self.split(t) for t in texts]
-        pieces = list(chain.from_iterable(rows))
-        places = list(map(self.places.get, pieces))
-        if None in places:
-            self._learn(pieces)
-            places = list(map(self.places.get, pieces))
-        places = np.array(places, dtype=np.int64)
+        places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(rows)), np.int64)
+        self._learn()
         first, lengths = self.starts[places], self.starts[places + 1] - self.starts[places]
         before = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.repeat(first - before[:-1], lengths) + np.arange(before[-1])]
