@@ -14,6 +14,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,21 +59,23 @@ def _projection(table: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     return directions / SCALE * np.sqrt(size / 64), rng.uniform(0, 1, 8)
 
 
-def _cell_ids(points: np.ndarray, table: int) -> np.ndarray:
-    mixer = np.random.default_rng(table).integers(1, 2**63, 8, dtype=np.uint64) | np.uint64(1)
-    ids = (np.rint(2 * points).astype(np.int64).view(np.uint64) * mixer).sum(axis=-1, dtype=np.uint64)
+def _cell_ids(points: np.ndarray, table: int, size: int) -> np.ndarray:
+    """Numbers for lattice points, other ones for each length of vectors."""
+    mixer = np.random.default_rng((table, size)).integers(1, 2**63, 9, dtype=np.uint64) | np.uint64(1)
+    ids = (np.rint(2 * points).astype(np.int64).view(np.uint64) * mixer[:8]).sum(axis=-1, dtype=np.uint64) + mixer[8]
     return (ids ^ (ids >> np.uint64(31))).view(np.int64)
 
 
 def cells(vectors: np.ndarray, table: int) -> np.ndarray:
     """The cells that each unit vector visits in a table, its own one first."""
-    directions, shift = _projection(table, vectors.shape[1])
+    size = vectors.shape[1]
+    directions, shift = _projection(table, size)
     x = vectors @ directions + shift
     own = nearest_point(x)
     around = neighbours()
     far = -2 * (x - own) @ around.T
     near = around[np.argpartition(far, PROBES, axis=1)[:, :PROBES]]
-    return np.concatenate([_cell_ids(own, table)[:, None], _cell_ids(own[:, None] + near, table)], axis=1)
+    return np.concatenate([_cell_ids(own, table, size)[:, None], _cell_ids(own[:, None] + near, table, size)], axis=1)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -110,17 +113,19 @@ def _link(cosine: float):
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in complete_groups(batches, "meeting", 20_000):
+            sizes = pc.list_value_length(group["vector"]).to_numpy()
+            if sizes.min() < sizes.max():
+                order = np.lexsort((sizes, group["meeting"].to_numpy()))
+                group, sizes = group.take(pa.array(order)), sizes[order]
             meeting, home = group["meeting"].to_numpy(), group["home"].to_numpy()
             ids, copies, tables = (group[name].to_numpy() for name in ("rep", "copies", "table"))
             vectors = group["vector"].combine_chunks()
-            edges = np.flatnonzero(np.diff(meeting, prepend=meeting[0] - 1, append=meeting[-1] + 1))
+            changes = (meeting[1:] != meeting[:-1]) | (sizes[1:] != sizes[:-1])
+            edges = np.flatnonzero(np.concatenate([[True], changes, [True]]))
             for a, b in zip(edges[:-1], edges[1:]):
                 own, others = a + np.flatnonzero(home[a:b]), a + np.flatnonzero(~home[a:b])
                 if not len(own) or len(others) < 2:
                     continue
-                sizes = np.diff(vectors.slice(a, b - a).offsets.to_numpy())
-                if len(np.unique(sizes)) > 1:
-                    continue
                 unit = _unit(matrix(vectors.slice(a, b - a)))
                 x, y = np.nonzero(unit[own - a] @ unit[others - a].T >= cosine)
                 x, y = own[x], others[y]

@@ -218,6 +218,19 @@ def test_lattice_links_are_right_and_nearly_complete(vectors):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(1000, 1006))
 
 
+def test_lattice_links_do_not_depend_on_vectors_of_other_lengths(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for size in (16, 24):
+        base = rng.normal(size=(150, size))
+        near = base + rng.normal(size=base.shape) * 0.2
+        rows += [(len(rows) + i, v.tolist()) for i, v in enumerate(np.concatenate([base, near]))]
+    both = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    apart = [lattice.near_duplicate_vectors(both.where(F.size("embedding") == size)).collect() for size in (16, 24)]
+    assert all(sum(r["n_links"] for r in part) >= 290 for part in apart)
+    assert set(lattice.near_duplicate_vectors(both).collect()) == {*apart[0], *apart[1]}
+
+
 def test_top_k_equals_brute_force(vectors):
     rows = cover_tree.top_k(vectors, F.col("vec_id") % 20 == 0, k=4).where("query_id < 1000").collect()
     good = {r["vec_id"]: np.floor(np.array(r["embedding"]) * 1024).astype(int) for r in vectors.where("vec_id < 1000").collect()}
