@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitrisk.llm import byte_bpe, jobs, mixing, passages, simhash, toxicity
+from admitrisk.llm.rolling import stored
 from admitrisk.workspace import run_folder, shared_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -24,10 +25,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs, words=3, radius=3)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One row of each group of near copies: the one with the smallest id.
+
+    Rows without an id come after all others.  Among rows that repeat an id, or have none, a hash of
+    their columns decides, and of equal rows one stays.
+    """
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()))
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*docs.columns), "row")
+    groups = simhash.near_duplicate_groups(rows.select(rank.alias("doc_id"), "text"), words=3, radius=3)
+    copies = groups.where("doc_id.row != component_id.row").select("doc_id.row")
+    return rows.join(copies, "row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from admitrisk.llm import (byte_bpe, cover_tree, lattice, mixing, passages, repeated_bytes, sharding, simhash,
                            token_files, toxicity)
 from admitrisk.workspace import run_folder, shared_dir
@@ -113,6 +114,14 @@ def test_near_duplicate_groups_equal_brute_force(docs):
     assert all(r["fingerprint"] % 2**64 == prints[r["doc_id"]] for r in rows)
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    rng = np.random.default_rng(6)
+    a, b, c, d = (" ".join(words(rng, 80)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (4, c), (4, d)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (None, b), (3, c), (4, d)], key=str)
+
+
 def test_vantage_point_tree_finds_every_pair_across_shards(spark):
     rng = np.random.default_rng(1)
     base = rng.integers(-2**63, 2**63, 700)
