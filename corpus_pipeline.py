@@ -45,16 +45,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of small sources up to twice, so that the sources' shares of words lie closer together."""
-    return mixing.mix_sources(docs, max_repetitions=2.0).select(*docs.columns)
+    """Documents of small sources up to twice, so that the sources' shares of words lie closer together.
+
+    Rows are shuffled by ``mix_order``, which stays with them because files may be read in any order.
+    """
+    return mixing.mix_sources(docs, max_repetitions=2.0).select(*docs.columns, "mix_order").orderBy("mix_order")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Byte-level BPE ids of each document, with a digest of the text that they decode to."""
     ranks = byte_bpe.read_ranks(byte_bpe.vocabulary_path())
-    ids = docs.select("doc_id", "source", byte_bpe.encode_text(F.col("text"), ranks).alias("ids"))
+    ids = docs.select("doc_id", "source", "mix_order", byte_bpe.encode_text(F.col("text"), ranks).alias("ids"))
     return ids.select("doc_id", "source", "ids", F.size("ids").cast("bigint").alias("n_tokens"),
-                      F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+                      F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"), "mix_order")
 
 
 STAGES = [
@@ -67,11 +70,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result of the last stage.  Stages write to a new folder under ``spark.checkpoint.dir``."""
+    """The result of the last stage, in the order of the mix.  Stages write to a new folder under ``spark.checkpoint.dir``."""
     shared_dir(spark)
     folder = run_folder(spark, "corpus")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(*COLUMNS)
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(path := f"{folder}/{number}")
         docs = spark.read.parquet(path)
-    return docs
+    return docs.orderBy("mix_order")

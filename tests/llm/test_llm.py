@@ -183,6 +183,17 @@ def test_mix_keeps_every_document_and_the_repetition_limit(docs):
     assert mixing.entropy(weights) == pytest.approx(0.5)
 
 
+def test_pipeline_returns_documents_in_the_order_of_the_mix(spark, monkeypatch, tmp_path):
+    rows = [(i, f"text {i}", "en", "a" if i % 4 else "b", 7) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    docs.repartition(6).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    expected = mixing.mix_sources(docs, max_repetitions=2.0).orderBy("mix_order").collect()
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert [r["doc_id"] for r in found] == [r["doc_id"] for r in expected]
+    assert len(found) > len(rows)
+
+
 def test_mix_meets_a_budget(spark):
     rows = [(i, "t " * 10, "a" if i % 4 else "b", "", 0, "") for i in range(400)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), max_repetitions=3.0, budget=2000)
