@@ -27,7 +27,7 @@ from admitrisk.llm.rolling import RunHashes, byte_values, covered, portions, sli
 LENGTH = 200
 GRAM = 64
 STEP = 16
-PLACE_BITS = np.uint64(26)
+PLACE_BITS = 26
 BLOCK = "bucket bigint, whole bigint, doc_id bigint, first int, pivot int, windows int"
 
 
@@ -39,6 +39,20 @@ def _blocks(batch: pa.RecordBatch, text: np.ndarray, offsets: np.ndarray, bucket
         "first": (first - start).astype(np.int32), "pivot": (pivot - start).astype(np.int32), "windows": windows.astype(np.int32)})
 
 
+def _smallest_grams(grams: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of the ``width`` q-grams from each place on is, the first of equal ones.
+
+    Places share 64 bits with the hashes, so a long text is searched in overlapping pieces.
+    """
+    bits, piece = np.uint64(PLACE_BITS), 1 << PLACE_BITS
+    found = []
+    for at in range(0, len(grams) - width + 1, piece - width + 1):
+        part = grams[at:at + piece]
+        marked = (part >> bits << bits) | np.arange(len(part), dtype=np.uint64)
+        found.append((sliding_min(marked, width) & np.uint64(piece - 1)).astype(np.int64) + at)
+    return np.concatenate(found)
+
+
 def _first_blocks(length: int, gram: int):
     """Every window of the texts, in blocks that share their smallest q-gram."""
 
@@ -49,8 +63,7 @@ def _first_blocks(length: int, gram: int):
                 continue
             hashes = RunHashes(byte_values(2)[data])
             grams = hashes.every(gram)
-            marked = (grams >> PLACE_BITS << PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
-            pivot = (sliding_min(marked, length - gram + 1) & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
+            pivot = _smallest_grams(grams, length - gram + 1)
             text = np.repeat(np.arange(len(batch)), np.diff(offsets))
             fits = text[:len(pivot)] == text[length - 1:]
             cut = np.ones(len(pivot) + 1, dtype=bool)

@@ -4,6 +4,7 @@ import base64
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -89,6 +90,17 @@ def test_repeated_bytes_equal_brute_force(docs):
         assert row["n_spans"] == sum(g and not before for g, before in zip(gone, [False, *gone]))
 
 
+def test_repeated_bytes_find_the_smallest_gram_far_into_a_text():
+    size = (1 << 26) + 5000
+    text = np.random.default_rng(7).integers(97, 123, size, dtype=np.uint8)
+    text[-1000:] = text[1000:2000]
+    batch = pa.record_batch({"doc_id": [1], "text": [text.tobytes().decode()]})
+    blocks, = repeated_bytes._first_blocks(200, 64)(iter([batch]))
+    first, bucket = blocks["first"].to_numpy(), blocks["bucket"].to_numpy()
+    early, late = (set(bucket[(first >= a) & (first < a + 600)]) for a in (1000, size - 1000))
+    assert len(early & late) >= 4
+
+
 def brute_fingerprint(text):
     parts = text.encode().lower().split()
     runs = [b" ".join(parts[i:i + 3]) for i in range(max(len(parts) - 2, 1))] if parts else []
