@@ -23,6 +23,7 @@ QUERY_BLOCK = 4_096
 SAMPLE = 2_048
 LEAF = 256
 SHRINK = 0.7
+MAX_SIZES = 1000
 
 
 @dataclass
@@ -112,12 +113,14 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 10, scale: int = 102
 
     Components x count as floor(``scale`` * x), scores are inner products, and ties go to the smaller id.
     Every other row is a candidate.  Vectors that are null or empty, hold anything but finite numbers or have
-    no id take no part.  Vectors must have one length; a query finds only those of its own.
+    no id take no part.  A query finds only vectors of its own length, and queries may have up to ``MAX_SIZES`` lengths.
     """
     good = embeddings.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         "vec_id", _integers(F.col("embedding"), scale).alias("vector"), is_query.alias("is_query")).withColumn("size", F.size("vector"))
-    sizes = good.groupBy("size").agg(F.count("*").alias("n"), F.count_if("is_query").alias("queries")).limit(1000).collect()
-    found = [_top_k_of_size(good.where(F.col("size") == r["size"]), r["n"], r["queries"], k) for r in sizes if r["queries"]]
+    sizes = good.groupBy("size").agg(F.count("*").alias("n"), F.count_if("is_query").alias("queries")).where("queries > 0").limit(MAX_SIZES + 1).collect()
+    if len(sizes) > MAX_SIZES:
+        raise ValueError(f"queries of more than {MAX_SIZES} lengths; search them in parts")
+    found = [_top_k_of_size(good.where(F.col("size") == r["size"]), r["n"], r["queries"], k) for r in sizes]
     if not found:
         return embeddings.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     partial = found[0]

@@ -274,6 +274,13 @@ def test_top_k_equals_brute_force(vectors):
     assert {tuple(r) for r in rows} == expected
 
 
+def test_top_k_refuses_queries_of_too_many_lengths(spark):
+    vectors = spark.range(1, cover_tree.MAX_SIZES + 2).select(
+        F.col("id").alias("vec_id"), F.array_repeat(F.lit(1.0), F.col("id").cast("int")).alias("embedding"))
+    with pytest.raises(ValueError, match="lengths"):
+        cover_tree.top_k(vectors, F.lit(True))
+
+
 def test_empty_tables(spark, empty):
     definition, ranks = token_files.read_definition(), byte_bpe.read_ranks(byte_bpe.vocabulary_path())
     none = spark.createDataFrame([], "vec_id bigint, embedding array<double>")
