@@ -233,7 +233,7 @@ def test_toxicity_ranks_held_out_texts(spark):
 def vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(200, 16))
-    near = base[:80] + rng.normal(size=(80, 16)) * 0.12
+    near = base[:80] + rng.normal(size=(80, 16)) * 0.45
     rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([base, near, base[:5], base[:5]]))]
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0]]
     return spark.createDataFrame(rows + [(1000 + i, v) for i, v in enumerate(odd)], "vec_id bigint, embedding array<double>")
