@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admitrisk.functions.tokens import feature_token
@@ -11,9 +13,13 @@ from admitrisk.operators.ranking import ordered_positions
 
 
 def feature_label_join(features: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Feature rows of cohort members, with the token ``<type>:<code>``; other people drop out."""
-    return (features.join(cohort.select("mrn"), "mrn", "left_semi")
-            .withColumn("token", feature_token("feature_type", "feature_code")))
+    """Each feature row of a cohort member with the person's label, portion and baseline score, and its token.
+
+    Repeated rows stay repeated; people outside the cohort drop out.
+    """
+    labels = cohort.select("mrn", "portion", F.col("was_hospitalized").alias("hospitalized"),
+                           F.col("probability_ip_hosp").alias("baseline_risk"))
+    return features.join(labels, "mrn").withColumn("feature", feature_token("feature_type", "feature_code"))
 
 
 def person_sequence(features: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
@@ -52,21 +58,42 @@ def vocabulary(pairs: DataFrame, token_col: str = "token") -> DataFrame:
     return numbered.select("feature", (F.col("_p") - 1).cast("int").alias("idx"))
 
 
-# Longest vocabulary that an encoder holds, and that is therefore brought to Spark's driver.
+# Longest vocabulary that a model can have.
 VOCABULARY_LIMIT = 5_000_000
 
 
-def vocabulary_list(vocab: DataFrame) -> list[str]:
-    """The vocabulary in index order, for the encoder; one beyond the limit is an error."""
-    size = vocab.count()
+def number_encoder(size: int) -> CountVectorizerModel:
+    """Turns the vocabulary numbers of :func:`with_numbers` into binary vectors of length ``size``."""
     if size > VOCABULARY_LIMIT:
         raise ValueError(f"a vocabulary of {size} tokens is too long to encode; raise min_people to shorten it")
-    return [r[0] for r in vocab.orderBy("idx").select("feature").collect()]
+    return CountVectorizerModel.from_vocabulary([str(i) for i in range(size)], inputCol="numbers", outputCol="features", binary=True)
+
+
+def with_numbers(people: DataFrame) -> DataFrame:
+    """``people`` with their vocabulary numbers as the encoder reads them."""
+    return people.withColumn("numbers", F.col("indices").cast("array<string>"))
+
+
+def with_vectors(people: DataFrame, encoder: CountVectorizerModel) -> DataFrame:
+    """``people`` with their vocabulary numbers as a sparse vector, ``features``."""
+    return encoder.transform(with_numbers(people)).drop("numbers")
+
+
+def type_ranges(vocab: DataFrame) -> dict[str, tuple[int, int]]:
+    """The first and last vocabulary number of each feature type, whose tokens follow each other."""
+    ranges = vocab.groupBy(F.substring_index("feature", ":", 1).alias("type")).agg(F.min("idx").alias("first"), F.max("idx").alias("last"))
+    return {r["type"]: (r["first"], r["last"]) for r in ranges.collect()}
 
 
-def token_encoder(vocab_list: list[str], input_col: str = "tokens", output_col: str = "features") -> CountVectorizerModel:
-    """A binary encoder with a fixed vocabulary; unknown tokens are ignored."""
-    return CountVectorizerModel.from_vocabulary(vocab_list, inputCol=input_col, outputCol=output_col, binary=True)
+def renumbered(indices: Column, ranges: Sequence[tuple[int, int]]) -> Column:
+    """The numbers inside ``ranges``, counted anew from 0 without the gaps between them."""
+    def place(i: Column) -> Column:
+        new, start = F.lit(None).cast("int"), 0
+        for first, last in sorted(ranges):
+            new = F.when(i.between(first, last), i - (first - start)).otherwise(new)
+            start += last - first + 1
+        return new
+    return F.filter(F.transform(indices, place), lambda i: i.isNotNull())
 
 
 # Largest vocabulary shipped whole to every task for the token lookup.
@@ -74,7 +101,7 @@ VOCABULARY_BROADCAST_LIMIT = 1_000_000
 
 
 def multi_hot(pairs: DataFrame, vocab: DataFrame, vocab_size: int | None = None) -> DataFrame:
-    """One row per person: the sorted vocabulary numbers of the person's tokens, and the tokens.
+    """One row per person: the sorted vocabulary numbers of the person's tokens, and how many tokens there are.
 
     Tokens outside the vocabulary keep the person but add no number.  When the
     vocabulary's size is known and within the broadcast limit it is shipped to
@@ -88,7 +115,7 @@ def multi_hot(pairs: DataFrame, vocab: DataFrame, vocab_size: int | None = None)
     indexed = pairs.join(lookup, "token", "left")
     return indexed.groupBy("mrn").agg(
         F.array_sort(F.collect_list("idx")).alias("indices"),
-        F.collect_list("token").alias("tokens"))
+        F.count("token").alias("n_held"))
 
 
 def person_labels(cohort: DataFrame, people: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -153,35 +155,74 @@ def score_minmax(long_scores: DataFrame) -> DataFrame:
         "mrn", "classifier", F.when(F.col("prediction").isNotNull(), scaled).alias("scaled"))
 
 
+# Parts that a range of values is cut into at each step of the search for order statistics.
+VALUE_BINS = 1024
+
+
+def order_statistics(values: DataFrame, group: str, value: str, ranks: dict[str, Sequence[int]]) -> dict[tuple[str, int], float]:
+    """The values at the given 0-based ranks of each group, found by counting instead of sorting.
+
+    The range that holds a rank is cut into equal parts, their values are counted, and the part with the rank is
+    the next range, until it holds one value only.  A step is one grouped count over the values still in
+    question; each brings at most ``VALUE_BINS`` rows for each open range to Spark's driver, so groups and ranks must
+    be few.  NULL values are left out; infinite ones and NaN count as the largest finite double.
+    """
+    largest = sys.float_info.max
+    number = F.greatest(F.least(F.col(value), F.lit(largest)), F.lit(-largest))
+    rows = values.where(F.col(value).isNotNull()).select(F.col(group).alias("_group"), number.alias("_value"))
+    ends = {r["_group"]: (r["low"], r["high"]) for r in
+            rows.groupBy("_group").agg(F.min("_value").alias("low"), F.max("_value").alias("high")).collect()}
+    # What is known of each rank: the range it lies in, and how many values are below that range.
+    state = {(g, rank): (*ends[g], 0) for g, some in ranks.items() if g in ends for rank in some}
+    spark = values.sparkSession
+    while still := {(g, low, high) for (g, _), (low, high, _) in state.items() if low < high}:
+        ranges = F.broadcast(spark.createDataFrame(list(still), "_group string, _low double, _high double"))
+        # Halved, so that the width stays finite; where even that is nothing, the lowest value is told from the rest.
+        width = F.col("_high") / 2 - F.col("_low") / 2
+        part = F.when(width > 0, F.floor((F.col("_value") / 2 - F.col("_low") / 2) / width * VALUE_BINS)).otherwise(
+            (F.col("_value") > F.col("_low")).cast("bigint"))
+        counted = rows.join(ranges, "_group").where(F.col("_value").between(F.col("_low"), F.col("_high")))
+        parts = defaultdict(list)
+        for r in (counted.groupBy("_group", "_low", "_high", part.alias("_part"))
+                  .agg(F.count(F.lit(1)).alias("n"), F.min("_value").alias("least"), F.max("_value").alias("most")).collect()):
+            parts[r["_group"], r["_low"], r["_high"]].append((r["least"], r["most"], r["n"]))
+        for (g, rank), (low, high, below) in list(state.items()):
+            for least, most, n in sorted(parts.get((g, low, high), [])):
+                if rank < below + n:
+                    state[g, rank] = (least, most, below)
+                    break
+                below += n
+    return {key: low for key, (low, _, _) in state.items()}
+
+
 def score_describe(long_scores: DataFrame, quantiles: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Count, mean, sample deviation, min, linearly interpolated quartiles and max per scorer.
 
-    Quantiles are exact: values are positioned per scorer with the distributed
-    ranking, and each quantile is read from the two order statistics around it,
-    so no task holds a scorer's values in memory.
+    Quantiles are exact, each read from the two :func:`order_statistics` around it, and nothing is sorted.
+    A scorer without any score keeps its row, with count 0.
     """
-    present = long_scores.where(F.col("prediction").isNotNull())
-    ranked = ordered_positions(present, ["classifier"], [F.col("prediction").asc(), F.col("mrn").asc()],
-                               position_col="_pos", size_col="_n")
-    aggs = [F.count(F.lit(1)).alias("count"), F.avg("prediction").alias("mean"),
-            F.stddev_samp("prediction").alias("std"), F.min("prediction").alias("min")]
-    names = []
-    for q in quantiles:
-        h = (F.col("_n") - 1) * F.lit(float(q))
-        lo = F.floor(h) + 1
-        name = f"p{round(q * 100)}"
-        names.append(name)
-        aggs += [F.max(F.when(F.col("_pos") == lo, F.col("prediction"))).alias(f"_{name}_a"),
-                 F.max(F.when(F.col("_pos") == lo + 1, F.col("prediction"))).alias(f"_{name}_b"),
-                 F.max(h - F.floor(h)).alias(f"_{name}_f")]
-    aggs.append(F.max("prediction").alias("max"))
-    # A scorer without any score keeps its row, with count 0.
-    out = (long_scores.select("classifier").distinct().join(ranked.groupBy("classifier").agg(*aggs), "classifier", "left")
-           .withColumn("count", F.coalesce("count", F.lit(0))))
-    for name in names:
-        a, b, f = F.col(f"_{name}_a"), F.col(f"_{name}_b"), F.col(f"_{name}_f")
-        out = out.withColumn(name, F.when(f == 0, a).otherwise(a + f * (F.coalesce(b, a) - a)))
-    return out.select("classifier", "count", "mean", "std", "min", *names, "max")
+    scores = long_scores.select("classifier", "prediction")
+    value = F.col("prediction")
+    stats = scores.groupBy("classifier").agg(
+        F.count(value).alias("count"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"),
+        F.min(value).alias("min"), F.max(value).alias("max")).collect()
+    places = {(r["classifier"], q): (r["count"] - 1) * q for r in stats if r["count"] for q in quantiles}
+    ranks = {r["classifier"]: sorted({min(int(places[r["classifier"], q]) + up, r["count"] - 1) for q in quantiles for up in (0, 1)})
+             for r in stats if r["count"]}
+    at = order_statistics(scores, "classifier", "prediction", ranks)
+
+    def quantile(name: str, q: float, n: int) -> float | None:
+        if not n:
+            return None
+        below, share = divmod(places[name, q], 1)
+        a, b = at[name, int(below)], at[name, min(int(below) + 1, n - 1)]
+        return a + share * (b - a) if share else a
+
+    rows = [(r["classifier"], r["count"], r["mean"], r["std"], r["min"],
+             *[quantile(r["classifier"], q, r["count"]) for q in quantiles], r["max"]) for r in stats]
+    names = ", ".join(f"p{round(q * 100)} double" for q in quantiles)
+    return long_scores.sparkSession.createDataFrame(
+        rows, f"classifier string, count bigint, mean double, std double, min double, {names}, max double")
 
 
 def random_scores(people: DataFrame, seed: int, iteration: int = 1, col: str = "random") -> DataFrame:

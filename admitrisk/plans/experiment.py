@@ -3,8 +3,9 @@
 Logs are append-only Parquet tables under one folder: ``ml_runs`` (run id and
 time), ``ml_results`` (split sizes, confusion cells and accuracy per run,
 iteration and classifier) and ``ml_predictions`` (one score per validation
-person, scorer, run and iteration, partitioned by run).  The wide score table
-of each iteration is also written as CSV with a header.
+person, scorer, run and iteration, partitioned by run).  A run's rows count once it
+is finished, which ``read_log`` looks after.  The wide score table of each iteration is
+also written as CSV with a header.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from admitrisk.operators.evaluation import SCORE_SKIP, confusion_matrix, random_
 from admitrisk.plans.training import TrainingSet
 from admitrisk.settings import StudyConfig
 from admitrisk.sources.files import csv_sink, read_or_none, table_append
+from admitrisk.sources.versions import claim_number, create_once, numbers_in
 from admitrisk.workspace import materialize
 
 CLASSIFIERS: tuple[str, ...] = ("perceptron", "linear_svm", "random_forest", "gaussian_nb", "rbf_svm")
@@ -42,16 +44,31 @@ RESULT_COLUMNS: tuple[str, ...] = (
 def register_run(spark: SparkSession, runs_path: str, run_id: int | None = None) -> int:
     """Add a timestamped run and return its id: one above the highest logged, unless given.
 
-    Writers that may run at the same time should pass their own ``run_id``.
+    An id is claimed before it is used, so runs that start together get different ones.
     """
+    claims = f"{runs_path}_claimed"
     if run_id is None:
         runs = read_or_none(spark, runs_path, RUNS_SCHEMA)
         top = None if runs is None else runs.agg(F.max("run_id")).first()[0]
-        run_id = (top or 0) + 1
-    table_append(spark.createDataFrame([(run_id, dt.datetime.now())], RUNS_SCHEMA), runs_path)
+        run_id = claim_number(spark, claims, (top or 0) + 1)
+    elif not create_once(spark, f"{claims}/{run_id}"):
+        raise ValueError(f"there is a run {run_id} already")
+    table_append(spark.createDataFrame([(run_id, dt.datetime.now())], RUNS_SCHEMA), runs_path, columns=RUNS_SCHEMA.names)
     return run_id
 
 
+def finish_run(spark: SparkSession, folder: str, run_id: int) -> None:
+    """Make the rows of a run visible in all logs of ``folder`` at once."""
+    create_once(spark, f"{folder}/finished/{run_id}")
+
+
+def read_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The rows that finished runs have left in a log; a run that stopped half way has none."""
+    finished = spark.createDataFrame([(n,) for n in numbers_in(spark, f"{folder}/finished")], "run_id bigint")
+    log = spark.read.parquet(f"{folder}/{name}").withColumn("run_id", F.col("run_id").cast("bigint"))
+    return log.join(F.broadcast(finished), "run_id", "left_semi")
+
+
 def save_fitted(spark: SparkSession, model, path: str) -> None:
     """Save an MLlib model or one of this package's models at ``path``."""
     if hasattr(model, "write"):
@@ -148,8 +165,8 @@ def run_experiment(training: TrainingSet, folder: str, config: StudyConfig = Stu
             experiment.wide_scores = wide
         results = reduce(DataFrame.unionByName, result_frames).select(*RESULT_COLUMNS)
         table_append(results, f"{folder}/ml_results")
-        experiment.results = (spark.read.parquet(f"{folder}/ml_results")
-                              .where(F.col("run_id") == run).select(*RESULT_COLUMNS))
+        finish_run(spark, folder, run)
+        experiment.results = read_log(spark, folder, "ml_results").where(F.col("run_id") == run).select(*RESULT_COLUMNS)
         return experiment
     finally:
         train.unpersist()

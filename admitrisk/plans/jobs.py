@@ -26,7 +26,17 @@ from admitrisk.operators.cohort import (
     rows_per_person,
 )
 from admitrisk.operators.encoding import person_labels as labels_of
-from admitrisk.operators.encoding import development_rows, person_sequence, validation_rows
+from admitrisk.operators.encoding import (
+    development_rows,
+    feature_label_join,
+    number_encoder,
+    person_sequence,
+    renumbered,
+    type_ranges,
+    validation_rows,
+    with_numbers,
+    with_vectors,
+)
 from admitrisk.operators.evaluation import (
     baseline_merge,
     gains_compare,
@@ -62,12 +72,13 @@ from admitrisk.plans.cohort import (
     rolling_cohort_counts,
     with_description,
 )
-from admitrisk.plans.features import FEATURE_SCHEMA, build_features, feature_extracts, publish_members, restartable_members, write_features
+from admitrisk.plans.features import build_features, feature_extracts, restartable_members, write_features
 from admitrisk.plans.months import monthly_tokens, token_shares
 from admitrisk.plans.saved_study import SavedStudy, load_study, save_study
 from admitrisk.plans.training import TRAINING_COLUMNS, TrainingSet, build_training_set
 from admitrisk.settings import StudyConfig
 from admitrisk.sources.tables import StudyTables, snapshot_scan
+from admitrisk.sources.versions import publish, table_replace
 from admitrisk.workspace import code_fingerprint, input_fingerprint, keyed_folder, materialize, run_folder
 
 DEFAULT = StudyConfig()
@@ -87,12 +98,9 @@ def _cohort(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -
 
 
 def _features(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> tuple[Cohort, DataFrame]:
+    """The cohort and its features as one plan, of which nothing is written."""
     built = _cohort(spark, data_dir, config)
-    folder = run_folder(spark, "features")
-    members = publish_members(built.cohort, f"{folder}/cohort_keys")
-    extracts = feature_extracts(members, _tables(spark, data_dir), built.windows)
-    features = write_features(extracts, f"{folder}/features", run_key=config.index_date.isoformat())
-    return built, features
+    return built, build_features(built.cohort.select("mrn"), _tables(spark, data_dir), built.windows)
 
 
 def _training(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> tuple[Cohort, TrainingSet]:
@@ -102,8 +110,7 @@ def _training(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT)
 
 def _people(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
     """Label, portion and baseline score of cohort members with features; writes no features and fits no encoder."""
-    built = _cohort(spark, data_dir, config)
-    features = build_features(built.cohort.select("mrn"), _tables(spark, data_dir), built.windows)
+    built, features = _features(spark, data_dir, config)
     return materialize(labels_of(built.cohort, features.select("mrn").distinct()))
 
 
@@ -169,15 +176,13 @@ def excluded_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled, split cohort; the cohort and the excluded stays are written as tables.
 
-    Both tables live in a folder fixed by the input folder and the index date, so
-    a new build replaces the earlier one instead of adding a copy beside it.
+    Both tables live in a folder fixed by the input folder and the index date. A new build replaces
+    the earlier one, which whoever has read it can go on reading.
     """
-    from admitrisk.sources.files import table_replace
     built = _cohort(spark, data_dir)
     folder = keyed_folder(spark, "cohort_tables", data_dir, DEFAULT.index_date.isoformat())
     table_replace(built.excluded, f"{folder}/excluded_stays")
-    table_replace(built.cohort, f"{folder}/cohort")
-    return spark.read.parquet(f"{folder}/cohort")
+    return table_replace(built.cohort, f"{folder}/cohort")
 
 
 def cohort_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,12 +242,10 @@ def column_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the published cohort table (key cut to 10 characters) and read it back."""
-    from admitrisk.sources.files import table_replace
     from admitrisk.settings import PERSON_KEY_WIDTH
     cohort = _cohort(spark, data_dir).cohort.withColumn("mrn", F.substring("mrn", 1, PERSON_KEY_WIDTH))
     target = f"{keyed_folder(spark, 'publish', data_dir, DEFAULT.index_date.isoformat())}/cohort"
-    table_replace(cohort, target)
-    published = spark.read.parquet(target)
+    published = table_replace(cohort, target)
     expected, got = cohort.count(), published.count()
     if expected != got:
         raise RuntimeError(f"published cohort has {got} rows, expected {expected}")
@@ -300,11 +303,10 @@ def drug_code_translate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven extracts of cohort members in one feature table by type, which replaces the one of an earlier run."""
-    from admitrisk.sources.files import table_replace
     built = _cohort(spark, data_dir)
     path = f"{keyed_folder(spark, 'features', data_dir, DEFAULT.index_date.isoformat())}/features"
-    table_replace(build_features(built.cohort.select("mrn"), _tables(spark, data_dir), built.windows), path, ["feature_type"])
-    return spark.read.schema(FEATURE_SCHEMA).parquet(path).select(*FEATURE_COLUMNS)
+    features = build_features(built.cohort.select("mrn"), _tables(spark, data_dir), built.windows)
+    return table_replace(features, path, ["feature_type"]).select(*FEATURE_COLUMNS)
 
 
 def feature_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,6 +332,14 @@ def person_token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return person_sequence(features, built.cohort)
 
 
+def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature row with its person's label, portion and baseline score, in order of person, date, type and code."""
+    built, features = _features(spark, data_dir)
+    order = [F.asc_nulls_first(c) for c in ("mrn", "feature_date", "feature_type", "feature_code")]
+    return feature_label_join(features, built.cohort).orderBy(*order).select(
+        "portion", "mrn", "baseline_risk", "hospitalized", "feature")
+
+
 def person_token_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's tokens extended with the joined 2- and 3-grams."""
     return person_token_sequences(spark, data_dir).select("mrn", token_ngrams("tokens", 3).alias("grams"))
@@ -348,7 +358,7 @@ def person_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_set_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled binary token vector per person; the encoder is saved for later scoring."""
     _, training = _training(spark, data_dir)
-    training.encoder.write().overwrite().save(f"{keyed_folder(spark, 'encoder', data_dir, DEFAULT.index_date.isoformat())}/encoder")
+    publish(spark, keyed_folder(spark, "encoder", data_dir, DEFAULT.index_date.isoformat()), training.save_encoder)
     return training.data.select(*TRAINING_COLUMNS)
 
 
@@ -431,7 +441,9 @@ def token_admission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     validation people are left out so the view never looks at held-out labels.
     """
     _, training = _training(spark, data_dir)
-    return token_rates(development_rows(training.data).select("hospitalized", "tokens"))
+    rates = token_rates(development_rows(training.data).select("hospitalized", "indices"), token_col="indices")
+    return rates.withColumnRenamed("feature", "idx").join(training.vocab, "idx").select(
+        "feature", "people", "hospitalized", "rate", "lift")
 
 
 def random_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -524,7 +536,8 @@ def importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     imp = forest_importances(forest, training.vocab)
     ranked = ordered_positions(imp, [], [F.col("importance").desc(), F.col("feature").asc()], position_col="rank")
     ranked = materialize(ranked.select("feature", "importance", F.col("rank").cast("int")))
-    csv_sink(ranked, f"{keyed_folder(spark, 'importances', data_dir, DEFAULT.index_date.isoformat())}/feature_importances_csv")
+    folder = keyed_folder(spark, "importances", data_dir, DEFAULT.index_date.isoformat())
+    publish(spark, f"{folder}/feature_importances_csv", lambda path: csv_sink(ranked, path))
     return ranked
 
 
@@ -541,12 +554,8 @@ def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each person's features by their label; a forest must then score every validation person right."""
     from admitrisk.models.classifiers import label_column, random_forest
-    from admitrisk.operators.encoding import token_encoder, vocabulary, vocabulary_list
-    _, training = _training(spark, data_dir)
-    leaked = label_column(training.data.select(
-        "mrn", "hospitalized", "portion", F.array(F.col("hospitalized").cast("string")).alias("tokens")))
-    vocab = vocabulary(leaked.select(F.explode("tokens").alias("token")))
-    encoded = token_encoder(vocabulary_list(vocab)).transform(leaked)
+    people = label_column(_people(spark, data_dir)).withColumn("indices", F.array("hospitalized"))
+    encoded = with_vectors(people, number_encoder(2))
     model = random_forest(seed=1, trees=DEFAULT.forest_trees, max_depth=DEFAULT.forest_max_depth).fit(
         development_rows(encoded))
     scored = model.transform(validation_rows(encoded))
@@ -578,7 +587,7 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     _, training = _training(spark, data_dir)
     folder = _study_folder(spark, data_dir)
     fitted = save_study(training, folder, DEFAULT)
-    val = validation_rows(training.data).drop("features")
+    val = with_numbers(validation_rows(training.data).drop("features"))
     before = fitted.transform(val).select("mrn", vector_to_array("probability")[1].alias("score_before"))
     after = load_study(spark, folder).model.transform(val).select("mrn", vector_to_array("probability")[1].alias("score_after"))
     return before.join(after, "mrn", "inner")
@@ -635,7 +644,6 @@ def monthly_token_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_month_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cohort table per index month, 2016-01 to 2016-07, each with a description; lists what is stored."""
-    from admitrisk.sources.files import table_replace
     t = _tables(spark, data_dir)
     folder = keyed_folder(spark, "cohort_months", data_dir)
     listed = []
@@ -643,8 +651,7 @@ def cohort_month_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         month = dt.date(2016, number, 1)
         built = build_cohort(t.risk_snapshot, t.admissions, replace(DEFAULT, index_date=month))
         path = f"{folder}/{month:%Y%m}"
-        table_replace(with_description(built.cohort, cohort_description(built.windows)), path)
-        stored = spark.read.parquet(path)
+        stored = table_replace(with_description(built.cohort, cohort_description(built.windows)), path)
         listed.append(stored.agg(F.count(F.lit(1)).alias("people"), F.count_if(F.col("was_hospitalized") == 1).alias("hospitalized"))
                       .select(F.lit(f"{month:%Y%m}").alias("index_month"), F.lit(description_of(stored)).alias("table_label"),
                               "people", "hospitalized"))
@@ -664,15 +671,14 @@ def data_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     Everyone in the training set takes part each time, also people without a token of the source.
     """
     from admitrisk.models.classifiers import fit_forest, label_column, score_model
-    from admitrisk.operators.encoding import token_encoder
     _, training = _training(spark, data_dir)
-    data = label_column(training.data.drop("features"))
+    data, ranges = label_column(training.data.drop("features")), type_ranges(training.vocab)
     claims, clinical = ("rx", "dx", "px"), ("lab", "bmi", "bp")
     scored, sizes = [], []
     for source, types in (("claims", claims), ("clinical", clinical), ("combined", claims + clinical)):
-        vocab = [t for t in training.vocab_list if t.split(":")[0] in ("agegender", *types)]
-        sizes.append((source, len(vocab)))
-        encoded = token_encoder(vocab).transform(data)
+        held = [ranges[t] for t in ("agegender", *types) if t in ranges]
+        sizes.append((source, size := sum(last - first + 1 for first, last in held)))
+        encoded = with_vectors(data.withColumn("indices", renumbered(F.col("indices"), held)), number_encoder(size))
         forest = fit_forest(development_rows(encoded), seed=1, trees=DEFAULT.forest_trees, max_depth=DEFAULT.forest_max_depth)
         test = validation_rows(encoded)
         scored.append(score_model(forest, test).join(test.select("mrn", "hospitalized"), "mrn").select(
@@ -696,7 +702,7 @@ def gains_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def results_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the model-free scorers' metrics for a new run to the results log; return that run's rows."""
-    from admitrisk.plans.experiment import RESULT_COLUMNS, register_run
+    from admitrisk.plans.experiment import RESULT_COLUMNS, finish_run, read_log, register_run
     from admitrisk.sources.files import table_append
     people = _people(spark, data_dir)
     folder = _log_folder(spark, data_dir)
@@ -711,12 +717,13 @@ def results_log(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("run_id", F.lit(run).cast("bigint")).withColumn("iteration", F.lit(1))
             .select(*RESULT_COLUMNS))
     table_append(rows, f"{folder}/ml_results")
-    return spark.read.parquet(f"{folder}/ml_results").where(F.col("run_id") == run).select(*RESULT_COLUMNS)
+    finish_run(spark, folder, run)
+    return read_log(spark, folder, "ml_results").where(F.col("run_id") == run).select(*RESULT_COLUMNS)
 
 
 def predictions_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one score per validation person and model-free scorer for a new run; return that run's rows."""
-    from admitrisk.plans.experiment import register_run
+    from admitrisk.plans.experiment import finish_run, read_log, register_run
     from admitrisk.sources.files import table_append
     people = _people(spark, data_dir)
     folder = _log_folder(spark, data_dir)
@@ -724,8 +731,9 @@ def predictions_log(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = unpivot_scores(_validation_wide(people)).select(
         "mrn", F.lit(run).cast("bigint").alias("run_id"), F.lit(1).alias("iteration"), "classifier", "prediction")
     table_append(rows, f"{folder}/ml_predictions", partition_by=("run_id",))
-    logged = spark.read.parquet(f"{folder}/ml_predictions").where(F.col("run_id") == run)
-    return logged.select("mrn", F.col("run_id").cast("bigint"), "iteration", "classifier", "prediction")
+    finish_run(spark, folder, run)
+    logged = read_log(spark, folder, "ml_predictions").where(F.col("run_id") == run)
+    return logged.select("mrn", "run_id", "iteration", "classifier", "prediction")
 
 
 def score_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -733,9 +741,8 @@ def score_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     from admitrisk.sources.files import csv_sink, csv_source
     people = _people(spark, data_dir)
     wide = _validation_wide(people)
-    path = f"{keyed_folder(spark, 'scores', data_dir, DEFAULT.index_date.isoformat())}/scores_csv"
-    csv_sink(wide, path)
-    return csv_source(spark, path, wide.schema)
+    folder = keyed_folder(spark, "scores", data_dir, DEFAULT.index_date.isoformat())
+    return csv_source(spark, publish(spark, f"{folder}/scores_csv", lambda path: csv_sink(wide, path)), wide.schema)
 
 
 def model_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -12,10 +11,10 @@ from pyspark.sql import functions as F
 
 from admitrisk.models.classifiers import fit_forest, label_column
 from admitrisk.models.store import load_pipeline, save_model
-from admitrisk.operators.encoding import development_rows, multi_hot, person_tokens
+from admitrisk.operators.encoding import development_rows, multi_hot, person_tokens, with_numbers
 from admitrisk.plans.training import TrainingSet
 from admitrisk.settings import StudyConfig
-from admitrisk.sources.files import read_or_none, table_replace
+from admitrisk.sources.versions import current_version, publish
 
 
 @dataclass
@@ -31,28 +30,36 @@ class SavedStudy:
         Nothing is fitted.  Tokens outside the vocabulary are ignored; a person who has no others is
         scored as one without tokens.
         """
-        people = multi_hot(person_tokens(features), self.vocab, vocab_size=len(self.model.stages[0].vocabulary))
         known = F.size("indices")
-        return self.model.transform(people).select(
-            "mrn", known.alias("known_tokens"), (F.size("tokens") - known).alias("unknown_tokens"),
+        return self.model.transform(with_numbers(self.encoded(features))).select(
+            "mrn", known.alias("known_tokens"), (F.col("n_held") - known).cast("int").alias("unknown_tokens"),
             vector_to_array("probability")[1].alias("score"))
 
+    def encoded(self, features: DataFrame) -> DataFrame:
+        """The numbers of each person's known tokens, and how many tokens there are."""
+        return multi_hot(person_tokens(features), self.vocab, vocab_size=len(self.model.stages[0].vocabulary))
+
 
 def save_study(training: TrainingSet, folder: str, config: StudyConfig = StudyConfig()) -> PipelineModel:
-    """Fit the forest of the first iteration, and replace the encoder, forest and vocabulary in ``folder``."""
+    """Fit the forest of the first iteration, and make it, the encoder and the vocabulary the current study in ``folder``."""
     forest = fit_forest(development_rows(label_column(training.data)), seed=1, trees=config.forest_trees,
                         max_depth=config.forest_max_depth)
+    return save_model_version(training, forest, folder)
+
+
+def save_model_version(training: TrainingSet, forest, folder: str) -> PipelineModel:
+    """Save a fitted forest with the encoder and vocabulary that it needs, as the current version in ``folder``."""
     model = PipelineModel([training.encoder, forest])
-    save_model(model, f"{folder}/model")
-    table_replace(training.vocab, f"{folder}/vocabulary")
-    saved = training.data.sparkSession.createDataFrame([(dt.datetime.now(),)], "saved_at timestamp")
-    table_replace(saved, f"{folder}/saved")
+
+    def write(path: str) -> None:
+        save_model(model, f"{path}/model")
+        training.vocab.write.parquet(f"{path}/vocabulary")
+
+    publish(training.data.sparkSession, folder, write)
     return model
 
 
 def load_study(spark: SparkSession, folder: str) -> SavedStudy | None:
-    """The study saved in ``folder``, or None when none was saved to its end."""
-    saved = read_or_none(spark, f"{folder}/saved", "saved_at timestamp")
-    if saved is None or saved.isEmpty():
-        return None
-    return SavedStudy(load_pipeline(f"{folder}/model"), spark.read.parquet(f"{folder}/vocabulary"))
+    """The current study in ``folder``, or None when none was saved to its end."""
+    saved = current_version(spark, folder)
+    return None if saved is None else SavedStudy(load_pipeline(f"{saved}/model"), spark.read.parquet(f"{saved}/vocabulary"))

@@ -12,11 +12,11 @@ from admitrisk.functions.tokens import token_ngrams
 from admitrisk.operators.encoding import (
     development_rows,
     multi_hot,
+    number_encoder,
     person_sequence,
     person_tokens,
-    token_encoder,
     vocabulary,
-    vocabulary_list,
+    with_vectors,
 )
 from admitrisk.workspace import materialize
 
@@ -25,16 +25,20 @@ TRAINING_COLUMNS: tuple[str, ...] = ("mrn", "hospitalized", "portion", "baseline
 
 @dataclass
 class TrainingSet:
-    """Per-person vectors plus the fitted vocabulary and encoder."""
+    """One row per person, and the vocabulary that the numbers in ``indices`` stand for.
+
+    ``data`` also has the numbers as a vector, ``features``, made when it is read.
+    """
 
     data: DataFrame
     vocab: DataFrame
-    vocab_list: list[str]
+    size: int
     encoder: CountVectorizerModel
 
-    @property
-    def size(self) -> int:
-        return len(self.vocab_list)
+    def save_encoder(self, path: str) -> None:
+        """Write what turns a person's tokens into a vector: the numbered vocabulary and the encoder."""
+        self.vocab.write.parquet(f"{path}/vocabulary")
+        self.encoder.write().save(f"{path}/encoder")
 
 
 def build_training_set(features: DataFrame, cohort: DataFrame, vocabulary_from: str = "all",
@@ -46,7 +50,7 @@ def build_training_set(features: DataFrame, cohort: DataFrame, vocabulary_from:
     tokens outside it are ignored.  ``ngrams=n`` adds the joined 2- to n-grams of
     each person's dated token sequence as extra tokens; ``min_people`` drops
     tokens held by fewer people from the vocabulary (both off by default).  Only
-    the vocabulary reaches the driver.
+    the vocabulary's length reaches the driver, and people are stored with token numbers alone.
     """
     if ngrams:
         grams = person_sequence(features, cohort).select("mrn", F.explode(token_ngrams("tokens", ngrams)).alias("token"))
@@ -62,11 +66,10 @@ def build_training_set(features: DataFrame, cohort: DataFrame, vocabulary_from:
         fit_pairs = fit_pairs.groupBy("token").agg(F.count(F.lit(1)).alias("_people")).where(
             F.col("_people") >= min_people)
     vocab = materialize(vocabulary(fit_pairs))
-    vocab_list = vocabulary_list(vocab)
-    encoder = token_encoder(vocab_list)
-    per_person = multi_hot(pairs, vocab, vocab_size=len(vocab_list))
+    size = vocab.count()
+    encoder = number_encoder(size)
+    per_person = multi_hot(pairs, vocab, vocab_size=size).drop("n_held")
     labels = cohort.select("mrn", F.col("was_hospitalized").alias("hospitalized"), "portion",
                            F.col("probability_ip_hosp").alias("baseline_risk"))
-    data = labels.join(per_person, "mrn", "inner").withColumn("n_tokens", F.lit(len(vocab_list)))
-    data = materialize(encoder.transform(data))
-    return TrainingSet(data=data, vocab=vocab, vocab_list=vocab_list, encoder=encoder)
+    data = materialize(labels.join(per_person, "mrn", "inner").withColumn("n_tokens", F.lit(size)))
+    return TrainingSet(data=with_vectors(data, encoder), vocab=vocab, size=size, encoder=encoder)

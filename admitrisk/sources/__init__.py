@@ -4,12 +4,12 @@ from admitrisk.sources.files import (
     csv_sink,
     csv_source,
     table_append,
-    table_replace,
 )
 from admitrisk.sources.jdbc import jdbc_source
 from admitrisk.sources.tables import INPUT_SCHEMAS, StudyTables, read_table, snapshot_scan
+from admitrisk.sources.versions import read_current, table_replace
 
 __all__ = [
     "INPUT_SCHEMAS", "StudyTables", "csv_sink", "csv_source", "jdbc_source", "read_table",
-    "snapshot_scan", "table_append", "table_replace",
+    "read_current", "snapshot_scan", "table_append", "table_replace",
 ]

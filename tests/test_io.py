@@ -8,17 +8,70 @@ from pyspark.sql import functions as F
 from admitrisk.plans import jobs
 from admitrisk.plans.cohort import build_cohort
 from admitrisk.plans.features import feature_extracts, publish_members, read_features, write_features
-from admitrisk.sources.files import csv_sink, csv_source, table_append, table_replace
+from admitrisk.sources.files import csv_sink, csv_source, table_append
 from admitrisk.sources.tables import StudyTables
+from admitrisk.sources.versions import claim_number, publish, read_current, table_replace
 from admitrisk.workspace import materialize, run_folder
 
 
 def test_replace_leaves_one_copy(spark):
     path = f"{run_folder(spark, 'test_replace')}/t"
     df = spark.range(10)
-    table_replace(df, path)
-    table_replace(df, path)
-    assert spark.read.parquet(path).count() == 10
+    first = table_replace(df, path)
+    second = table_replace(df.where("id > 3"), path)
+    assert read_current(spark, path).count() == second.count() == 6
+    assert first.count() == 10  # who has read the table before goes on with what was there
+
+
+def test_a_stopped_write_leaves_the_old_table(spark):
+    path = f"{run_folder(spark, 'test_stop')}/t"
+    assert read_current(spark, path) is None
+    table_replace(spark.range(10), path)
+
+    def stop(folder):
+        spark.range(3).write.parquet(folder)
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        publish(spark, path, stop)
+    assert read_current(spark, path).count() == 10
+    table_replace(spark.range(5), path)
+    assert read_current(spark, path).count() == 5
+
+
+def test_writers_that_start_together_get_different_numbers(spark):
+    from concurrent.futures import ThreadPoolExecutor
+    path = run_folder(spark, "test_claims")
+    with ThreadPoolExecutor(16) as pool:
+        numbers = list(pool.map(lambda _: claim_number(spark, path), range(40)))
+    assert sorted(numbers) == list(range(1, 41))
+
+
+def test_a_run_that_stops_between_its_logs_leaves_no_rows(spark, sf0001, monkeypatch):
+    from admitrisk.plans import experiment
+    from admitrisk.workspace import run_folder as new_folder
+    folder = new_folder(spark, "test_logs")
+    training = jobs._training(spark, sf0001)[1]
+    done = experiment.run_experiment(training, folder, classifiers=("gaussian_nb",), save_models=False)
+
+    def stop(df, path, *a, **k):
+        if path.endswith("ml_results"):
+            raise KeyboardInterrupt
+        return table_append(df, path, *a, **k)
+
+    monkeypatch.setattr(experiment, "table_append", stop)
+    with pytest.raises(KeyboardInterrupt):
+        experiment.run_experiment(training, folder, classifiers=("gaussian_nb",), save_models=False)
+    for log in ("ml_results", "ml_predictions"):
+        assert {r["run_id"] for r in experiment.read_log(spark, folder, log).select("run_id").distinct().collect()} == {done.run_id}
+    assert spark.read.parquet(f"{folder}/ml_predictions").select("run_id").distinct().count() == 2
+
+
+def test_predictions_log_holds_one_score_per_person_and_scorer(spark, sf0001):
+    rows = jobs.predictions_log(spark, sf0001).collect()
+    people = jobs.person_labels(spark, sf0001).where("portion = 'validation'").count()
+    assert len(rows) == len({(r.mrn, r.classifier) for r in rows}) == 2 * people
+    assert {r.classifier for r in rows} == {"baseline_risk", "perfect"} and len({r.run_id for r in rows}) == 1
 
 
 def test_append_matches_columns_by_name(spark):
@@ -95,9 +148,9 @@ def test_rolling_cohort_month_matches_single_build(spark, sf001):
 
 
 def test_cohort_build_replaces_its_tables(spark, sf0001):
-    first = jobs.cohort_build(spark, sf0001).count()
+    first = jobs.cohort_build(spark, sf0001)
     again = jobs.cohort_build(spark, sf0001)
-    assert again.count() == first == again.select("mrn").distinct().count()
+    assert again.count() == first.count() == again.select("mrn").distinct().count()
 
 
 def test_append_refuses_unknown_columns(spark):

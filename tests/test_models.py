@@ -85,12 +85,12 @@ def test_reloaded_pipeline_scores_identically(spark, sf001):
 
 def test_importances_cover_the_vocabulary_and_sum_to_one(spark, sf001, training):
     report = jobs.importance_report(spark, sf001).toPandas()
-    assert set(report["feature"]) == set(training.vocab_list)
+    assert set(report["feature"]) == {r.feature for r in training.vocab.collect()}
     assert (report["importance"] >= 0).all()
     assert abs(report["importance"].sum() - 1) < 1e-9
     assert sorted(report["rank"]) == list(range(1, len(report) + 1))
     top = jobs.top_importances(spark, sf001).toPandas()
-    assert list(top["rank"]) == [1, 2, 3, 4, 5] and set(top["feature"]) <= set(training.vocab_list)
+    assert list(top["rank"]) == [1, 2, 3, 4, 5] and set(top["feature"]) <= set(report["feature"])
 
 
 def test_model_gains_never_fall_and_end_at_positive_count(spark, sf001, training):

@@ -171,6 +171,9 @@ def test_unpivot_keeps_null_scores_and_trims_names(spark):
 
 def test_training_set_options(spark):
     from admitrisk.plans.training import build_training_set
+
+    def words(training):
+        return [r.feature for r in training.vocab.orderBy("idx").collect()]
     feats = spark.createDataFrame([
         ("p1", dt.date(2016, 2, 1), "dx", "a"), ("p1", dt.date(2016, 2, 2), "dx", "b"),
         ("p1", dt.date(2016, 2, 3), "dx", "c"), ("p2", dt.date(2016, 2, 1), "dx", "a"),
@@ -180,13 +183,13 @@ def test_training_set_options(spark):
         ("p1", 1, "development", 0.1), ("p2", 0, "validation", 0.2), ("p3", 0, "development", None)],
         "mrn string, was_hospitalized int, portion string, probability_ip_hosp double")
     grams = build_training_set(feats, cohort, ngrams=3)
-    assert grams.vocab_list == ["dx:a", "dx:a_dx:b", "dx:a_dx:b_dx:c", "dx:b", "dx:c", "dx:z"]
+    assert words(grams) == ["dx:a", "dx:a_dx:b", "dx:a_dx:b_dx:c", "dx:b", "dx:c", "dx:z"]
     frequent = build_training_set(feats, cohort, min_people=2)
-    assert frequent.vocab_list == ["dx:a"]
+    assert words(frequent) == ["dx:a"]
     rows = {r.mrn: r.indices for r in frequent.data.collect()}
     assert rows == {"p1": [0], "p2": [0], "p3": []}
     dev_only = build_training_set(feats, cohort, vocabulary_from="development")
-    assert "dx:z" in dev_only.vocab_list and dev_only.size == 4
+    assert "dx:z" in words(dev_only) and dev_only.size == 4
 
 
 def _brute_bins(rows, bins):
@@ -249,3 +252,24 @@ def test_null_groups_and_unscored_scorers_keep_their_rows(spark):
     scores = spark.createDataFrame([("a", "x", None), ("a", "y", 0.3)], "mrn string, classifier string, prediction double")
     described = {r["classifier"]: r for r in score_describe(scores).collect()}
     assert described["x"]["count"] == 0 and described["x"]["mean"] is None and described["y"]["count"] == 1
+
+
+def test_order_statistics_equal_a_sort(spark):
+    import random
+    from admitrisk.operators.evaluation import order_statistics
+    draw = random.Random(1)
+    groups = {"ties": [draw.choice([0.1, 0.2, 0.2, 0.9]) for _ in range(500)], "one": [3.5], "same": [2.0] * 50,
+              "spread": [draw.choice([-1, 1]) * 10.0 ** draw.randint(-300, 300) for _ in range(300)],
+              "close": [1.0, 1.0 + 2 ** -52, 5e-324, 0.0, 1e308, -1e308], "even": [draw.random() for _ in range(2000)]}
+    rows = [(g, v) for g, values in groups.items() for v in [*values, None]]
+    ranks = {g: sorted({0, len(v) // 4, len(v) // 2, len(v) - 1}) for g, v in groups.items()}
+    got = order_statistics(spark.createDataFrame(rows, "g string, v double"), "g", "v", ranks | {"absent": [0]})
+    assert got == {(g, r): sorted(groups[g])[r] for g in groups for r in ranks[g]}
+
+
+def test_positions_of_few_ranges_and_missing_values(spark):
+    rows = spark.createDataFrame([("a", 1, None), ("a", 2, 0.5), ("b", 1, 0.25), (None, 9, 1.0)], "g string, k int, x double")
+    got = ordered_positions(rows, ["g"], [F.col("k").asc()], value_col="x", size_col="n", num_ranges=2).collect()
+    assert {(r["g"], r["k"], r["position"], r["running"], r["n"]) for r in got} == {
+        ("a", 1, 1, 0.0, 2), ("a", 2, 2, 0.5, 2), ("b", 1, 1, 0.25, 1), (None, 9, 1, 1.0, 1)}
+    assert ordered_positions(rows.limit(0), ["g"], [F.col("k").asc()], value_col="x").count() == 0

@@ -68,3 +68,10 @@ def test_rolling_windows_reach_the_stay_scan_as_one_range(spark, sf0001):
     scan = scan_of(plan_text(jobs.rolling_cohorts(spark, sf0001)), "admissions")
     assert "GreaterThanOrEqual(admitdt,2016-01-01T00:00)" in scan
     assert "LessThan(admitdt,2017-06-01T00:00)" in scan
+
+
+def test_gains_curves_shuffle_scores_once(spark, sf0001):
+    # The rows are dealt out before they are stored; behind that only the totals of ranges travel.
+    text = plan_text(jobs.baseline_gains(spark, sf0001))
+    assert "Scan ExistingRDD" in text and "BroadcastHashJoin" in text
+    assert not re.search(r"\) (Exchange|Sort|Window)\b", text)
