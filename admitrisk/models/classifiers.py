@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LinearSVC, NaiveBayes, RandomForestClassifier
+from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,16 +35,6 @@ def gaussian_nb() -> NaiveBayes:
     return NaiveBayes(featuresCol="features", labelCol="label", modelType="gaussian")
 
 
-def linear_svm(n_train: int, c: float = 1.0, max_iter: int = 50) -> LinearSVC:
-    """A linear max-margin classifier with penalty C.
-
-    ``0.5 |w|^2 + C sum(loss)`` scaled by ``1 / (C n)`` is MLlib's
-    ``mean(loss) + regParam / 2 |w|^2`` with ``regParam = 1 / (C n)``.
-    """
-    return LinearSVC(featuresCol="features", labelCol="label", regParam=1.0 / (c * max(n_train, 1)),
-                     standardization=False, maxIter=max_iter)
-
-
 def score_model(model, df: DataFrame, with_score: bool = True) -> DataFrame:
     """``mrn``, predicted label and, when the model gives one, the probability of class 1."""
     out = model.transform(df)

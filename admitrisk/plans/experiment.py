@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from admitrisk.models.classifiers import fit_forest, gaussian_nb, label_column, linear_svm, score_model
+from admitrisk.models.classifiers import fit_forest, gaussian_nb, label_column, score_model
 from admitrisk.models.discriminant import LinearDiscriminant
 from admitrisk.models.kernel_svm import KernelSVM
+from admitrisk.models.linear_svm import LinearSVM
 from admitrisk.models.perceptron import Perceptron
 from admitrisk.operators.encoding import dev_val_split
 from admitrisk.operators.evaluation import SCORE_SKIP, confusion_matrix, random_scores, scores_unpivot
@@ -77,15 +78,15 @@ def save_fitted(spark: SparkSession, model, path: str) -> None:
         model.save(spark, path)
 
 
-def fit_classifier(name: str, training: TrainingSet, train: DataFrame, n_train: int,
+def fit_classifier(name: str, training: TrainingSet, train: DataFrame,
                    config: StudyConfig, iteration: int):
-    """Fit one named classifier on labelled development rows; only the forest's draws change with ``iteration``."""
+    """Fit one named classifier on labelled development rows; ``iteration`` seeds the forest and the linear SVM."""
     if name == "random_forest":
         return fit_forest(train, seed=iteration, trees=config.forest_trees, max_depth=config.forest_max_depth)
     if name == "gaussian_nb":
         return gaussian_nb().fit(train)
     if name == "linear_svm":
-        return linear_svm(n_train, c=config.svm_c).fit(train)
+        return LinearSVM(training.size, c=config.svm_c, seed=iteration).fit(train)
     if name == "perceptron":
         return Perceptron(training.size, max_iter=config.perceptron_max_iter, tol=config.perceptron_tol).fit(train)
     if name == "rbf_svm":
@@ -137,7 +138,7 @@ def run_experiment(training: TrainingSet, folder: str, config: StudyConfig = Stu
         for iteration in range(1, iterations + 1):
             scores = {}
             for name in classifiers:
-                model = fit_classifier(name, training, train, n_train, config, iteration)
+                model = fit_classifier(name, training, train, config, iteration)
                 if save_models:
                     save_fitted(spark, model, f"{folder}/models/run={run}/iteration={iteration}/{name}")
                 preds = materialize(predict(name, model, test))
@@ -178,8 +179,7 @@ def validation_scores(training: TrainingSet, names: Sequence[str], config: Study
     """Fit the named classifiers on development people and score validation people (nothing logged)."""
     train, test = split_frames(training)
     try:
-        n_train = train.count()
-        return {name: materialize(predict(name, fit_classifier(name, training, train, n_train, config, iteration),
+        return {name: materialize(predict(name, fit_classifier(name, training, train, config, iteration),
                                           test)) for name in names}
     finally:
         train.unpersist()

@@ -108,13 +108,14 @@ def test_model_gains_never_fall_and_end_at_positive_count(spark, sf001, training
 def test_custom_models_save_and_reload(spark, training):
     from admitrisk.models.discriminant import LinearDiscriminantModel
     from admitrisk.models.kernel_svm import KernelSVMModel
+    from admitrisk.models.linear_svm import LinearSVMModel
     from admitrisk.models.perceptron import PerceptronModel
     from admitrisk.plans.experiment import fit_classifier, save_fitted, split_frames
     train, test = split_frames(training)
     folder = run_folder(spark, "test_models")
-    for name, cls, col in (("perceptron", PerceptronModel, "prediction"), ("rbf_svm", KernelSVMModel, "score"),
+    for name, cls, col in (("perceptron", PerceptronModel, "prediction"), ("linear_svm", LinearSVMModel, "prediction"), ("rbf_svm", KernelSVMModel, "score"),
                            ("lda", LinearDiscriminantModel, "score")):
-        model = fit_classifier(name, training, train, train.count(), __import__("admitrisk").StudyConfig(), 1)
+        model = fit_classifier(name, training, train, __import__("admitrisk").StudyConfig(), 1)
         save_fitted(spark, model, f"{folder}/{name}")
         loaded = cls.load(spark, f"{folder}/{name}")
         before = model.transform(test).select("mrn", F.col(col).alias("a"))
@@ -135,10 +136,49 @@ def test_fourier_map_is_the_same_with_and_without_the_row_cache():
     assert np.array_equal(np.vstack(cached), np.vstack(uncached))
 
 
-def test_perceptron_does_not_depend_on_partitions(training):
-    from admitrisk.models.perceptron import Perceptron
-    one, eight = (Perceptron(training.size).fit(training.data.repartition(n)).weights for n in (1, 8))
-    assert one.any() and np.array_equal(one, eight)
+@pytest.mark.parametrize("people_per_shard", [20_000, 100])
+def test_linear_models_do_not_depend_on_partitions(training, monkeypatch, people_per_shard):
+    from admitrisk.models import LinearSVM, Perceptron, shards
+    monkeypatch.setattr(shards, "PEOPLE_PER_SHARD", people_per_shard)
+    for model in (Perceptron(training.size), LinearSVM(training.size, seed=3)):
+        one, eight = (model.fit(training.data.repartition(n)).weights for n in (1, 8))
+        assert one.any() and np.array_equal(one, eight)
+        if isinstance(model, Perceptron):
+            assert model.jobs_run <= (1 if people_per_shard == 20_000 else 10)
+
+
+def test_linear_svm_comes_close_to_the_best_margin(spark, monkeypatch):
+    """The loss that a fit leaves lies next to the bound that its dual weights prove, with one shard and with four."""
+    from admitrisk.models import LinearSVM, shards
+    from admitrisk.models.linear_svm import descend
+    rng = np.random.default_rng(2)
+    people = [np.flatnonzero(rng.random(30) < 0.2) for _ in range(400)]
+    y = np.array([1 if 3 in p or (5 in p and rng.random() < 0.8) else -1 for p in people])
+    whole = shards.Shard(0, y, np.concatenate([[0], np.cumsum([len(p) for p in people])]), np.concatenate(people))
+
+    def loss(weights):
+        return weights @ weights / 2 + (np.maximum(0, 1 - y * whole.margins(weights)) ** 2).sum()
+
+    dual, weights = descend(whole, np.zeros(400), np.zeros(31), 1.0, 2000, (0,), tol=1e-9)
+    bound = dual.sum() - weights @ weights / 2 - (dual ** 2).sum() / 4
+    assert loss(weights) == pytest.approx(bound, rel=1e-6)
+    rows = spark.createDataFrame([(f"{i:04}", int(y[i] == 1), p.tolist()) for i, p in enumerate(people)],
+                                 "mrn string, hospitalized int, indices array<int>")
+    # Four shards that add up their changes come close more slowly.
+    for size, most in ((20_000, 1.001), (100, 1.1)):
+        monkeypatch.setattr(shards, "PEOPLE_PER_SHARD", size)
+        assert bound * (1 - 1e-6) <= loss(LinearSVM(30).fit(rows).weights) < most * bound
+
+
+def test_each_iteration_seeds_the_forest_and_the_linear_svm(training, monkeypatch):
+    from admitrisk.plans import experiment
+    seeds = []
+    monkeypatch.setattr(experiment, "fit_forest", lambda train, seed, **k: seeds.append(("forest", seed)))
+    monkeypatch.setattr(experiment.LinearSVM, "fit", lambda self, df: seeds.append(("svm", self.seed)))
+    for iteration in (1, 2):
+        for name in ("random_forest", "linear_svm"):
+            experiment.fit_classifier(name, training, training.data, experiment.StudyConfig(), iteration)
+    assert seeds == [("forest", 1), ("svm", 1), ("forest", 2), ("svm", 2)]
 
 
 def test_probability_curve_is_fitted_on_people_the_svm_has_not_seen(training, monkeypatch):
