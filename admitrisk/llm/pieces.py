@@ -10,11 +10,17 @@ import numpy as np
 import pyarrow as pa
 
 MOST_PIECES = 1_000_000
+MOST_CHARACTERS = 32_000_000
 CHARACTERS_AT_ONCE = 1_000_000
 
 
 class PieceIds:
-    """Remembers the ids of pieces; forgets all of them when there are too many."""
+    """Remembers the ids of pieces; forgets all of them when there are too many.
+
+    Python workers live on from job to job, so that only the latest one in use remembers anything.
+    """
+
+    latest: PieceIds | None = None
 
     def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]]):
         self.split, self.encode = split, encode
@@ -23,11 +29,13 @@ class PieceIds:
     def _forget(self) -> None:
         # A piece gets the next place when it is first looked up.
         self.places: defaultdict[str, int] = defaultdict(count().__next__)
+        self.characters = 0
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
 
     def _learn(self) -> None:
         """Encode the pieces that have a place but no ids yet: the latest ones."""
         new = list(islice(reversed(self.places), len(self.places) - len(self.starts) + 1))[::-1]
+        self.characters += sum(map(len, new))
         rows = self.encode(new)
         ends = self.starts[-1] + np.cumsum(np.fromiter(map(len, rows), np.int64, len(rows)))
         self.starts = np.concatenate([self.starts, ends])
@@ -35,7 +43,10 @@ class PieceIds:
 
     def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in turn, and how many each text has."""
-        if len(self.places) > MOST_PIECES:
+        if PieceIds.latest not in (None, self):
+            PieceIds.latest._forget()
+        PieceIds.latest = self
+        if len(self.places) > MOST_PIECES or self.characters > MOST_CHARACTERS:
             self._forget()
         rows = [self.split(t) for t in texts]
         places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(rows)), np.int64)

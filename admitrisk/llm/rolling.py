@@ -20,13 +20,23 @@ from admitrisk.workspace import run_folder
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
-@lru_cache(maxsize=8)
+# Powers for longer buffers are not kept.
+MOST_KEPT = 1 << 21
+
+
 def _powers(base: int, size: int) -> np.ndarray:
+    return (_kept_powers if size <= MOST_KEPT else _new_powers)(base, size)
+
+
+def _new_powers(base: int, size: int) -> np.ndarray:
     steps = np.full(size, base, dtype=np.uint64)
     steps[0] = 1
     return np.multiply.accumulate(steps)
 
 
+_kept_powers = lru_cache(maxsize=8)(_new_powers)
+
+
 def _capacity(n: int) -> int:
     return 1 << max(16, int(n).bit_length())
 
