@@ -22,8 +22,9 @@ class PieceIds:
 
     latest: PieceIds | None = None
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]]):
-        self.split, self.encode = split, encode
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[list[int]]],
+                 most: int = MOST_PIECES):
+        self.split, self.encode, self.most = split, encode, most
         self._forget()
 
     def _forget(self) -> None:
@@ -46,7 +47,7 @@ class PieceIds:
         if PieceIds.latest not in (None, self):
             PieceIds.latest._forget()
         PieceIds.latest = self
-        if len(self.places) > MOST_PIECES or self.characters > MOST_CHARACTERS:
+        if len(self.places) > self.most or self.characters > MOST_CHARACTERS:
             self._forget()
         rows = [self.split(t) for t in texts]
         places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(rows)), np.int64)

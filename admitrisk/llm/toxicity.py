@@ -27,6 +27,8 @@ LEAST_DOCUMENTS = 3
 LEAST_Z = 2.0
 WORD = re.compile(r"[^\W\d_]+")
 MARGINS = range(2, 9)
+# Words that a Python worker remembers; it keeps them beside what later steps need.
+MOST_WORDS = 300_000
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ def _windows(toxic: bytes, ordinary: bytes) -> PieceIds:
     """For each word, the bytes that the toxic dictionary saves over the ordinary one."""
     ours, others = _compressor(toxic), _compressor(ordinary)
     return PieceIds(lambda text: WORD.findall(text.lower()), lambda words: [
-        [len(others.compress(w)) - len(ours.compress(w))] for w in map(window, words)])
+        [len(others.compress(w)) - len(ours.compress(w))] for w in map(window, words)], MOST_WORDS)
 
 
 def _toxic_windows(texts: pa.Array, toxic: bytes, ordinary: bytes, margins: list[int]) -> tuple[np.ndarray, np.ndarray]:

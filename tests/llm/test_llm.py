@@ -134,6 +134,14 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (None, b), (3, c), (4, d)], key=str)
 
 
+def test_near_copies_in_files_and_clashing_columns(spark, tmp_path):
+    text = " ".join(words(np.random.default_rng(8), 80))
+    rows = [(i, text if i % 2 else f"text {i} " * 9, i, "p") for i in range(8)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, row int, place string").repartition(3).write.parquet(str(tmp_path / "t"))
+    kept = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(str(tmp_path / "t")), "")
+    assert sorted(map(tuple, kept.collect())) == [rows[i] for i in (0, 1, 2, 4, 6)]
+
+
 def test_vantage_point_tree_finds_every_pair_across_shards(spark):
     rng = np.random.default_rng(1)
     base = rng.integers(-2**63, 2**63, 700)
