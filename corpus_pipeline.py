@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from admitrisk.llm import byte_bpe, jobs, mixing, passages, simhash, toxicity
 from admitrisk.llm.rolling import stored
@@ -24,17 +25,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return docs.where(toxicity.toxicity_score(F.col("text"), model) < 0.5)
 
 
+def _in_files(docs: DataFrame) -> DataFrame:
+    """``docs`` as rows of files, which tell every row's place however often they are read."""
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return stored(docs)
+    return docs
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of near copies: the one with the smallest id.
 
     Rows without an id come after all others.  Among rows that repeat an id, or have none, a hash of
     their columns decides, and of equal rows one stays.
     """
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()))
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*docs.columns), "row")
-    groups = simhash.near_duplicate_groups(rows.select(rank.alias("doc_id"), "text"), words=3, radius=3)
-    copies = groups.where("doc_id.row != component_id.row").select("doc_id.row")
-    return rows.join(copies, "row", "left_anti").select(*docs.columns)
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
+    rows = _in_files(docs).select(F.struct(*docs.columns).alias("doc"), place.alias("place"))
+    doc_id = F.col("doc.doc_id")
+    rank = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64("doc").alias("hash"), "place")
+    groups = simhash.near_duplicate_groups(rows.select(rank.alias("doc_id"), "doc.text"), words=3, radius=3)
+    copies = groups.where("doc_id.place != component_id.place").select("doc_id.place")
+    return rows.join(copies, "place", "left_anti").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
