@@ -100,9 +100,9 @@ def pharmacy_features(members: DataFrame, pharmacy: DataFrame, crosswalk: DataFr
 
 
 def lab_features(members: DataFrame, labs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Type 'lab': test name and abnormal flag joined by ':'; the result text as result."""
+    """Type 'lab': test name and abnormal flag, without blanks around them, joined by ':'; the result text as result."""
     rows = cohort_event_join(members, labs, "lab_dt", start, end)
-    return feature_project(rows, F.col("lab_dt"), "lab", join_nonblank(":", "test_type", "abn_ind"),
+    return feature_project(rows, F.col("lab_dt"), "lab", join_nonblank(":", F.trim("test_type"), F.trim("abn_ind")),
                            clean_text("result_c"))
 
 
