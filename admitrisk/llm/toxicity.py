@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from admitrisk.llm.pieces import PieceIds, id_lists
 
 SAMPLE = 20_000
-WORDS = 400
+# The number with the lowest loss when labelled documents are predicted from dictionaries made without them.
+WORDS = 100
 LEAST_DOCUMENTS = 3
 LEAST_Z = 2.0
 WORD = re.compile(r"[^\W\d_]+")
