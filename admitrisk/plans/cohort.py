@@ -104,7 +104,11 @@ def build_cohort(snapshots: DataFrame, stays: DataFrame, config: StudyConfig = S
     development portion.
     """
     windows = study_windows(config.index_date, config.lookback_months, config.horizon_months)
-    candidates = labelled_candidates(snapshots, stays, windows)
+    return split_candidates(labelled_candidates(snapshots, stays, windows), windows, config)
+
+
+def split_candidates(candidates: DataFrame, windows: StudyWindows, config: StudyConfig = StudyConfig()) -> Cohort:
+    """The cohort and the excluded stays from :func:`labelled_candidates`; store those first if both are needed."""
     kept, excluded = exclusion_route(candidates, config.excluded_codes)
     per_person = last_per_person(kept, keys=("mrn",))
     split = stratified_split(

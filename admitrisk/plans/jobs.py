@@ -70,6 +70,7 @@ from admitrisk.plans.cohort import (
     flagged_people,
     labelled_candidates,
     rolling_cohort_counts,
+    split_candidates,
     with_description,
 )
 from admitrisk.plans.features import build_features, feature_extracts, restartable_members, write_features
@@ -179,7 +180,8 @@ def cohort_build(spark: SparkSession, data_dir: str) -> DataFrame:
     Both tables live in a folder fixed by the input folder and the index date. A new build replaces
     the earlier one, which whoever has read it can go on reading.
     """
-    built = _cohort(spark, data_dir)
+    t, windows = _tables(spark, data_dir), study_windows(DEFAULT.index_date, DEFAULT.lookback_months, DEFAULT.horizon_months)
+    built = split_candidates(materialize(labelled_candidates(t.risk_snapshot, t.admissions, windows)), windows, DEFAULT)
     folder = keyed_folder(spark, "cohort_tables", data_dir, DEFAULT.index_date.isoformat())
     table_replace(built.excluded, f"{folder}/excluded_stays")
     return table_replace(built.cohort, f"{folder}/cohort")
