@@ -1,21 +1,21 @@
 """Classifiers over per-person token vectors.
 
-MLlib supplies the random forest, Gaussian naive Bayes and the logistic curve used for
-calibration.  The perceptron, the linear and kernel SVMs and the linear discriminant are built here on the public ``pyspark.ml`` API.
+MLlib supplies Gaussian naive Bayes and the logistic curve used for calibration.  The random forest, the perceptron,
+the linear and kernel SVMs and the linear discriminant are built here on the public ``pyspark.ml`` API.
 """
 
 from admitrisk.models.classifiers import (
     gaussian_nb,
     label_column,
-    random_forest,
     score_model,
 )
 from admitrisk.models.discriminant import LinearDiscriminant
+from admitrisk.models.forest import TokenForest
 from admitrisk.models.kernel_svm import KernelSVM
 from admitrisk.models.linear_svm import LinearSVM
 from admitrisk.models.perceptron import Perceptron
 
 __all__ = [
-    "KernelSVM", "LinearDiscriminant", "Perceptron", "LinearSVM", "gaussian_nb", "label_column",
-    "random_forest", "score_model",
+    "KernelSVM", "LinearDiscriminant", "Perceptron", "LinearSVM", "TokenForest", "gaussian_nb", "label_column",
+    "score_model",
 ]

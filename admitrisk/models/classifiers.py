@@ -1,33 +1,26 @@
-"""MLlib classifiers configured like the study's models, and a common scoring step."""
+"""The study's forest and naive Bayes with their settings, and a scoring step for MLlib models."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from admitrisk.models.forest import TokenForest, TokenForestModel
+
 
 def label_column(df: DataFrame, label: str = "hospitalized") -> DataFrame:
     """Add the double ``label`` column MLlib expects."""
     return df.withColumn("label", F.col(label).cast("double"))
 
 
-def random_forest(seed: int, trees: int = 10, max_depth: int = 6) -> RandomForestClassifier:
-    """Ten bootstrapped trees choosing among sqrt(features) per split.
+def fit_forest(train: DataFrame, seed: int, size: int, trees: int = 10, max_depth: int = 6) -> TokenForestModel:
+    """Ten bootstrapped trees on the numbers of a vocabulary of ``size`` tokens.
 
-    A depth of 6 keeps every tree within 64 leaves, inside the study's cap of
-    100 leaves (MLlib limits depth, not leaves).
+    A depth of 6 keeps every tree within 64 leaves, inside the study's cap of 100 leaves.
     """
-    return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees,
-                                  maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed)
-
-
-def fit_forest(train: DataFrame, seed: int, trees: int = 10, max_depth: int = 6, key: str = "mrn"):
-    """Fit a forest on rows in a fixed order, since each tree draws its sample by row position."""
-    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = train.repartition(parts, key).sortWithinPartitions(key)
-    return random_forest(seed, trees, max_depth).fit(ordered)
+    return TokenForest(size, seed=seed, trees=trees, max_depth=max_depth).fit(train)
 
 
 def gaussian_nb() -> NaiveBayes:

@@ -82,7 +82,7 @@ def fit_classifier(name: str, training: TrainingSet, train: DataFrame,
                    config: StudyConfig, iteration: int):
     """Fit one named classifier on labelled development rows; ``iteration`` seeds the forest and the linear SVM."""
     if name == "random_forest":
-        return fit_forest(train, seed=iteration, trees=config.forest_trees, max_depth=config.forest_max_depth)
+        return fit_forest(train, seed=iteration, size=training.size, trees=config.forest_trees, max_depth=config.forest_max_depth)
     if name == "gaussian_nb":
         return gaussian_nb().fit(train)
     if name == "linear_svm":
@@ -98,7 +98,7 @@ def fit_classifier(name: str, training: TrainingSet, train: DataFrame,
 
 def predict(name: str, model, rows: DataFrame) -> DataFrame:
     """``mrn``, ``prediction`` and, for scoring classifiers, ``score``."""
-    if name in ("random_forest", "gaussian_nb"):
+    if name == "gaussian_nb":
         return score_model(model, rows)
     out = model.transform(rows)
     cols = [F.col("mrn"), F.col("prediction").cast("double")]
@@ -188,10 +188,7 @@ def validation_scores(training: TrainingSet, names: Sequence[str], config: Study
 
 def forest_importances(model, vocab: DataFrame) -> DataFrame:
     """Each vocabulary token with its share of the forest's impurity gain, paired by token number."""
-    spark = vocab.sparkSession
-    imp = model.featureImportances
-    pairs = [(int(i), float(v)) for i, v in zip(imp.indices, imp.values)]
-    table = spark.createDataFrame(pairs, "idx int, importance double")
+    table = vocab.sparkSession.createDataFrame(list(model.importances().items()), "idx int, importance double")
     return vocab.join(table, "idx", "left").select(
         "feature", F.coalesce(F.col("importance"), F.lit(0.0)).alias("importance"))
 

@@ -7,27 +7,22 @@ Each function takes ``(spark, data_dir)`` like those of :mod:`admitrisk.plans.jo
 from __future__ import annotations
 
 import datetime as dt
-import re
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitrisk.functions.dates import study_windows
 from admitrisk.functions.random import seeded_uniform
 from admitrisk.functions.tokens import feature_token
-from admitrisk.models.classifiers import fit_forest, label_column, score_model
+from admitrisk.models.classifiers import fit_forest
 from admitrisk.operators.encoding import (
     development_rows,
     multi_hot,
-    number_encoder,
     validation_rows,
     vocabulary,
-    with_numbers,
-    with_vectors,
 )
 from admitrisk.operators.evaluation import precision_at_k, ranking_auc, score_order
 from admitrisk.operators.ranking import ordered_positions, top_k_per_group
@@ -59,7 +54,7 @@ def lookback_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     in the training set takes part each time, also people without a token in a period.
     """
     periods, tables = (1, 3, 6), StudyTables(spark, data_dir)
-    people = materialize(label_column(jobs._people(spark, data_dir)))
+    people = jobs._people(spark, data_dir)
     longest = build_features(people.select("mrn"), tables, study_windows(DEFAULT.index_date, max(periods), DEFAULT.horizon_months))
     # Age and gender have no month: they belong to every period.
     month = F.when(F.col("feature_type") != "agegender", F.trunc("feature_date", "month"))
@@ -71,11 +66,9 @@ def lookback_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         vocab = materialize(vocabulary(pairs))
         sizes.append((months, size := vocab.count()))
         held = people.join(multi_hot(pairs, vocab, size), "mrn", "left")
-        encoded = with_vectors(materialize(held.withColumn("indices", F.coalesce("indices", F.array().cast("array<int>")))),
-                               number_encoder(size))
-        test = validation_rows(encoded)
-        scores = score_model(fit_forest(development_rows(encoded), seed=1, **FOREST), test)
-        scored.append(scores.join(test.select("mrn", "hospitalized"), "mrn").select(
+        encoded = materialize(held.withColumn("indices", F.coalesce("indices", F.array().cast("array<int>"))))
+        forest = fit_forest(development_rows(encoded), seed=1, size=size, **FOREST)
+        scored.append(forest.transform(validation_rows(encoded)).select(
             "mrn", "hospitalized", F.lit(months).alias("months"), F.col("score").alias("prediction")))
     report = _ranking_report(materialize(reduce(DataFrame.unionByName, scored)), "months")
     return spark.createDataFrame(sizes, "months int, n_tokens int").join(report, "months", "left").fillna(
@@ -109,11 +102,6 @@ def subgroup_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------- why someone ranks high
 
-def split_tokens(forest) -> list[int]:
-    """The vocabulary numbers that any tree of a forest asks for."""
-    return sorted({int(number) for number in re.findall(r"\(feature (\d+) ", forest.toDebugString)})
-
-
 def score_reasons(spark: SparkSession, data_dir: str, most: int = 5) -> DataFrame:
     """The codes without which each person's score for the next month would fall most, up to ``most`` a person.
 
@@ -124,59 +112,53 @@ def score_reasons(spark: SparkSession, data_dir: str, most: int = 5) -> DataFram
     windows = study_windows(dt.date(2016, 6, 1), DEFAULT.lookback_months, DEFAULT.horizon_months)
     people = materialize(flagged_people(tables.risk_snapshot, windows).select("mrn").distinct())
     encoded = study.encoded(build_features(people, tables, windows)).select("mrn", "indices")
-
-    def scored(rows: DataFrame, name: str) -> DataFrame:
-        out = study.model.transform(with_numbers(rows)).withColumn(name, vector_to_array("probability")[1])
-        return out.select(*rows.columns, name)
-
-    whole = materialize(scored(encoded, "score"))
-    asked = F.array_intersect("indices", F.array(*map(F.lit, split_tokens(study.model.stages[1]))).cast("array<int>"))
-    without = whole.select("mrn", "score", "indices", F.explode(asked).alias("idx")).withColumn(
+    whole = materialize(study.model.transform(encoded).select("mrn", "indices", "score"))
+    asked = F.array_intersect("indices", F.array(*map(F.lit, study.model.split_tokens())).cast("array<int>"))
+    without = whole.select("mrn", F.col("score").alias("whole"), "indices", F.explode(asked).alias("idx")).withColumn(
         "indices", F.array_remove("indices", F.col("idx")))
-    drop = F.round(F.col("score") - F.col("score_without"), 9)
-    falls = scored(without, "score_without").withColumn("score_drop", drop).where("score_drop > 0")
-    named = falls.join(F.broadcast(study.vocab.where(F.col("idx").isin(split_tokens(study.model.stages[1])))), "idx")
+    falls = study.model.transform(without).select("mrn", "idx", F.col("whole").alias("score"), F.col("score").alias("score_without")).withColumn(
+        "score_drop", F.round(F.col("score") - F.col("score_without"), 9)).where("score_drop > 0")
+    named = falls.join(F.broadcast(study.vocab.where(F.col("idx").isin(study.model.split_tokens()))), "idx")
     return top_k_per_group(named, ["mrn"], [F.desc("score_drop"), F.asc("feature")], most, "reason_rank").select(
         "mrn", F.col("reason_rank").cast("int"), "feature", "score", "score_without", "score_drop")
 
 
 # ------------------------------------------------------------- how many leaves
 
-def _auc_by_fold(scored: DataFrame) -> float | None:
-    """The mean ranking quality of the folds that hold both labels."""
-    return ranking_auc(scored, by="fold").agg(F.avg("auc")).first()[0]
+def _quality(scored: DataFrame) -> dict[int, float | None]:
+    """For each number of ``leaves``, the mean ranking quality of the folds that hold both labels."""
+    rated = ranking_auc(scored.withColumn("part", F.struct("leaves", "fold")), by="part")
+    return dict(sorted(map(tuple, rated.groupBy("part.leaves").agg(F.avg("auc")).collect())))
 
 
 def forest_tuning(spark: SparkSession, data_dir: str, leaves: Sequence[int] = (25, 50, 100, 200), folds: int = 5) -> DataFrame:
     """Choose how many leaves a tree may have by cross-validation on development people, then test the choice once.
 
-    Trees are held to a number of leaves by their depth.  The chosen forest, fitted on all development people,
+    Trees are held to a number of leaves by their depth.  A lower tree is the upper part of a higher one, so each fold
+    needs a single fit, whose trees are scored at every depth.  The chosen forest, fitted on all development people,
     becomes the current version in a folder of its own.
     """
     _, training = jobs._training(spark, data_dir)
-    data = label_column(training.data).select("mrn", "hospitalized", "portion", "label", "indices")
-    placed = ordered_positions(development_rows(data).withColumn("_u", seeded_uniform("mrn", "folds")), ["hospitalized"],
+    depth = {most: most.bit_length() - 1 for most in leaves}
+    data = development_rows(training.data).select("mrn", "hospitalized", "indices")
+    placed = ordered_positions(data.withColumn("_u", seeded_uniform("mrn", "folds")), ["hospitalized"],
                                [F.col("_u").asc(), F.col("mrn").asc()])
-    dealt = with_vectors(materialize(placed.withColumn("fold", F.col("position") % folds)), training.encoder).persist()
-    quality = {}
-    try:
-        for most in leaves:
-            scored = []
-            for fold in range(folds):
-                rest, held = dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold)
-                if rest.isEmpty() or held.isEmpty():
-                    continue
-                forest = fit_forest(rest, seed=1, trees=DEFAULT.forest_trees, max_depth=most.bit_length() - 1)
-                scored.append(forest.transform(held).select("fold", "hospitalized", vector_to_array("probability")[1].alias("prediction")))
-            quality[most] = _auc_by_fold(reduce(DataFrame.unionByName, scored)) if scored else None
-    finally:
-        dealt.unpersist()
-    chosen = min(leaves, key=lambda most: (quality[most] is None, -(quality[most] or 0), most))
-    forest = fit_forest(development_rows(label_column(training.data)), seed=1, trees=DEFAULT.forest_trees, max_depth=chosen.bit_length() - 1)
+    dealt = materialize(placed.select("mrn", "hospitalized", "indices", (F.col("position") % folds).alias("fold")))
+    scored = []
+    for fold in range(folds):
+        rest, held = dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold)
+        if rest.isEmpty() or held.isEmpty():
+            continue
+        deepest = fit_forest(rest, seed=1, size=training.size, trees=DEFAULT.forest_trees, max_depth=max(depth.values()))
+        scored += [deepest.at_depth(depth[most]).transform(held).select(
+            F.lit(most).alias("leaves"), "fold", "hospitalized", F.col("score").alias("prediction")) for most in leaves]
+    quality = _quality(reduce(DataFrame.unionByName, scored)) if scored else {}
+    chosen = min(leaves, key=lambda most: (quality.get(most) is None, -(quality.get(most) or 0), most))
+    forest = fit_forest(development_rows(training.data), seed=1, size=training.size, trees=DEFAULT.forest_trees, max_depth=depth[chosen])
     save_model_version(training, forest, keyed_folder(spark, "tuned_forest", data_dir, DEFAULT.index_date.isoformat()))
-    test = validation_rows(training.data)
-    scored = forest.transform(test).select(F.lit(0).alias("fold"), "hospitalized", vector_to_array("probability")[1].alias("prediction"))
-    rows = [(most, quality[most], int(most == chosen), _auc_by_fold(scored) if most == chosen else None) for most in leaves]
+    tested = _quality(forest.transform(validation_rows(training.data)).select(
+        F.lit(chosen).alias("leaves"), F.lit(0).alias("fold"), "hospitalized", F.col("score").alias("prediction")))
+    rows = [(most, quality.get(most), int(most == chosen), tested.get(most)) for most in leaves]
     return spark.createDataFrame(rows, "max_leaves int, cv_auc double, chosen int, test_auc double")
 
 
@@ -192,12 +174,12 @@ def model_refresh(spark: SparkSession, data_dir: str, index_date: dt.date = dt.d
     built, features = jobs._features(spark, data_dir, replace(DEFAULT, index_date=index_date))
     features = materialize(features)
     training = build_training_set(features, built.cohort)
-    forest = fit_forest(development_rows(label_column(training.data)), seed=1, **FOREST)
+    forest = fit_forest(development_rows(training.data), seed=1, size=training.size, **FOREST)
     folder = keyed_folder(spark, "refreshed_study", data_dir, index_date.isoformat())
     save_model_version(training, forest, f"{folder}/study")
 
     test = materialize(validation_rows(training.data).join(trained, "mrn", "left_anti").select("mrn", "hospitalized", "indices"))
-    refitted = score_model(forest, with_vectors(test, training.encoder)).select("mrn", "score")
+    refitted = forest.transform(test).select("mrn", "score")
     saved = study.score(features.join(test.select("mrn"), "mrn", "left_semi")).select("mrn", "score")
     scored = materialize(reduce(DataFrame.unionByName, [
         test.select("mrn", "hospitalized").join(scores, "mrn").select("mrn", "hospitalized", F.lit(name).alias("model"), F.col("score").alias("prediction"))

@@ -29,13 +29,10 @@ from admitrisk.operators.encoding import person_labels as labels_of
 from admitrisk.operators.encoding import (
     development_rows,
     feature_label_join,
-    number_encoder,
     person_sequence,
     renumbered,
     type_ranges,
     validation_rows,
-    with_numbers,
-    with_vectors,
 )
 from admitrisk.operators.evaluation import (
     baseline_merge,
@@ -524,10 +521,9 @@ def _wide_scores(training: TrainingSet, scores: dict[str, DataFrame]) -> DataFra
 
 
 def _forest(spark: SparkSession, data_dir: str):
-    from admitrisk.models.classifiers import fit_forest, label_column
+    from admitrisk.models.classifiers import fit_forest
     _, training = _training(spark, data_dir)
-    train = development_rows(label_column(training.data))
-    return training, fit_forest(train, seed=1, trees=DEFAULT.forest_trees, max_depth=DEFAULT.forest_max_depth)
+    return training, fit_forest(development_rows(training.data), seed=1, size=training.size, trees=DEFAULT.forest_trees, max_depth=DEFAULT.forest_max_depth)
 
 
 def importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -555,15 +551,13 @@ def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each person's features by their label; a forest must then score every validation person right."""
-    from admitrisk.models.classifiers import label_column, random_forest
-    people = label_column(_people(spark, data_dir)).withColumn("indices", F.array("hospitalized"))
-    encoded = with_vectors(people, number_encoder(2))
-    model = random_forest(seed=1, trees=DEFAULT.forest_trees, max_depth=DEFAULT.forest_max_depth).fit(
-        development_rows(encoded))
+    from admitrisk.models.classifiers import fit_forest
+    encoded = _people(spark, data_dir).withColumn("indices", F.array("hospitalized"))
+    model = fit_forest(development_rows(encoded), seed=1, size=2, trees=DEFAULT.forest_trees, max_depth=DEFAULT.forest_max_depth)
     scored = model.transform(validation_rows(encoded))
     return scored.agg(
         F.count(F.lit(1)).alias("test_n"),
-        F.count_if(F.col("prediction") == F.col("label")).alias("correct")).withColumn(
+        F.count_if(F.col("prediction") == F.col("hospitalized")).alias("correct")).withColumn(
         "accuracy", F.col("correct") / F.col("test_n"))
 
 
@@ -585,13 +579,12 @@ def _saved_study(spark: SparkSession, data_dir: str) -> SavedStudy:
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the encoder and forest, reload them, and score validation people both ways."""
-    from pyspark.ml.functions import vector_to_array
     _, training = _training(spark, data_dir)
     folder = _study_folder(spark, data_dir)
     fitted = save_study(training, folder, DEFAULT)
-    val = with_numbers(validation_rows(training.data).drop("features"))
-    before = fitted.transform(val).select("mrn", vector_to_array("probability")[1].alias("score_before"))
-    after = load_study(spark, folder).model.transform(val).select("mrn", vector_to_array("probability")[1].alias("score_after"))
+    val = validation_rows(training.data)
+    before = fitted.transform(val).select("mrn", F.col("score").alias("score_before"))
+    after = load_study(spark, folder).model.transform(val).select("mrn", F.col("score").alias("score_after"))
     return before.join(after, "mrn", "inner")
 
 
@@ -672,18 +665,17 @@ def data_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Everyone in the training set takes part each time, also people without a token of the source.
     """
-    from admitrisk.models.classifiers import fit_forest, label_column, score_model
+    from admitrisk.models.classifiers import fit_forest
     _, training = _training(spark, data_dir)
-    data, ranges = label_column(training.data.drop("features")), type_ranges(training.vocab)
+    data, ranges = training.data.drop("features"), type_ranges(training.vocab)
     claims, clinical = ("rx", "dx", "px"), ("lab", "bmi", "bp")
     scored, sizes = [], []
     for source, types in (("claims", claims), ("clinical", clinical), ("combined", claims + clinical)):
         held = [ranges[t] for t in ("agegender", *types) if t in ranges]
         sizes.append((source, size := sum(last - first + 1 for first, last in held)))
-        encoded = with_vectors(data.withColumn("indices", renumbered(F.col("indices"), held)), number_encoder(size))
-        forest = fit_forest(development_rows(encoded), seed=1, trees=DEFAULT.forest_trees, max_depth=DEFAULT.forest_max_depth)
-        test = validation_rows(encoded)
-        scored.append(score_model(forest, test).join(test.select("mrn", "hospitalized"), "mrn").select(
+        encoded = data.withColumn("indices", renumbered(F.col("indices"), held))
+        forest = fit_forest(development_rows(encoded), seed=1, size=size, trees=DEFAULT.forest_trees, max_depth=DEFAULT.forest_max_depth)
+        scored.append(forest.transform(validation_rows(encoded)).select(
             "mrn", "hospitalized", F.lit(source).alias("source"), F.col("score").alias("prediction")))
     long = materialize(reduce(DataFrame.unionByName, scored))
     people = long.groupBy("source").agg(F.count(F.lit(1)).alias("test_n"))

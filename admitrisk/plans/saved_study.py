@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitrisk.models.classifiers import fit_forest, label_column
-from admitrisk.models.store import load_pipeline, save_model
-from admitrisk.operators.encoding import development_rows, multi_hot, person_tokens, with_numbers
+from admitrisk.models.classifiers import fit_forest
+from admitrisk.models.forest import TokenForestModel
+from admitrisk.operators.encoding import development_rows, multi_hot, person_tokens
 from admitrisk.plans.training import TrainingSet
 from admitrisk.settings import StudyConfig
 from admitrisk.sources.versions import current_version, publish
@@ -19,9 +17,9 @@ from admitrisk.sources.versions import current_version, publish
 
 @dataclass
 class SavedStudy:
-    """A fitted encoder and forest as one pipeline, and the encoder's vocabulary."""
+    """A fitted forest, and the numbered vocabulary that encodes people for it."""
 
-    model: PipelineModel
+    model: TokenForestModel
     vocab: DataFrame
 
     def score(self, features: DataFrame) -> DataFrame:
@@ -31,35 +29,35 @@ class SavedStudy:
         scored as one without tokens.
         """
         known = F.size("indices")
-        return self.model.transform(with_numbers(self.encoded(features))).select(
-            "mrn", known.alias("known_tokens"), (F.col("n_held") - known).cast("int").alias("unknown_tokens"),
-            vector_to_array("probability")[1].alias("score"))
+        return self.model.transform(self.encoded(features)).select(
+            "mrn", known.alias("known_tokens"), (F.col("n_held") - known).cast("int").alias("unknown_tokens"), "score")
 
     def encoded(self, features: DataFrame) -> DataFrame:
         """The numbers of each person's known tokens, and how many tokens there are."""
-        return multi_hot(person_tokens(features), self.vocab, vocab_size=len(self.model.stages[0].vocabulary))
+        return multi_hot(person_tokens(features), self.vocab, vocab_size=self.model.n_features)
 
 
-def save_study(training: TrainingSet, folder: str, config: StudyConfig = StudyConfig()) -> PipelineModel:
+def save_study(training: TrainingSet, folder: str, config: StudyConfig = StudyConfig()) -> TokenForestModel:
     """Fit the forest of the first iteration, and make it, the encoder and the vocabulary the current study in ``folder``."""
-    forest = fit_forest(development_rows(label_column(training.data)), seed=1, trees=config.forest_trees,
+    forest = fit_forest(development_rows(training.data), seed=1, size=training.size, trees=config.forest_trees,
                         max_depth=config.forest_max_depth)
     return save_model_version(training, forest, folder)
 
 
-def save_model_version(training: TrainingSet, forest, folder: str) -> PipelineModel:
+def save_model_version(training: TrainingSet, forest: TokenForestModel, folder: str) -> TokenForestModel:
     """Save a fitted forest with the encoder and vocabulary that it needs, as the current version in ``folder``."""
-    model = PipelineModel([training.encoder, forest])
+    spark = training.data.sparkSession
 
     def write(path: str) -> None:
-        save_model(model, f"{path}/model")
-        training.vocab.write.parquet(f"{path}/vocabulary")
+        training.save_encoder(path)
+        forest.save(spark, f"{path}/forest")
 
-    publish(training.data.sparkSession, folder, write)
-    return model
+    publish(spark, folder, write)
+    return forest
 
 
 def load_study(spark: SparkSession, folder: str) -> SavedStudy | None:
     """The current study in ``folder``, or None when none was saved to its end."""
     saved = current_version(spark, folder)
-    return None if saved is None else SavedStudy(load_pipeline(f"{saved}/model"), spark.read.parquet(f"{saved}/vocabulary"))
+    return None if saved is None else SavedStudy(
+        TokenForestModel.load(spark, f"{saved}/forest"), spark.read.parquet(f"{saved}/vocabulary"))

@@ -56,6 +56,13 @@ def test_one_number_of_leaves_is_chosen_and_tested(spark, sf0001):
     assert forest_studies.forest_tuning(spark, sf0001, leaves=(4, 16), folds=3).collect() == first
 
 
+def test_tuning_fits_one_forest_for_each_fold(spark, sf0001, monkeypatch):
+    fit, depths = forest_studies.fit_forest, []
+    monkeypatch.setattr(forest_studies, "fit_forest", lambda *rows, **k: depths.append(k["max_depth"]) or fit(*rows, **k))
+    rows = forest_studies.forest_tuning(spark, sf0001, leaves=(4, 8, 16), folds=3).collect()
+    assert len(rows) == 3 and depths[:-1] == [4, 4, 4]
+
+
 def test_refreshed_forest_leaves_the_saved_one_alone(spark, sf001):
     before = jobs.new_month_scores(spark, sf001).orderBy("mrn").collect()
     rows = {r.model: r for r in forest_studies.model_refresh(spark, sf001).collect()}

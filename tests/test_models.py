@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from admitrisk.models.classifiers import fit_forest
 from admitrisk.plans import jobs
 from admitrisk.plans.experiment import run_experiment, validation_scores
 from admitrisk.workspace import run_folder
@@ -192,3 +193,39 @@ def test_probability_curve_is_fitted_on_people_the_svm_has_not_seen(training, mo
     kernel_svm.KernelSVM(training.size, dims=16, max_iter=2).fit(label_column(training.data))
     held = training.data.where(kernel_svm.held_back("mrn")).count()
     assert counts == {"svm": training.data.count() - held, "curve": held} and held > 0
+
+
+def made_up_people(spark, people: int, tokens: int, held: int):
+    """People with random tokens, hospitalised mostly when they hold one of the first."""
+    rng = np.random.default_rng(5)
+    rows = [(f"{i:05}", np.unique(rng.integers(0, tokens, held)).tolist()) for i in range(people)]
+    return spark.createDataFrame([(mrn, some, int((some[0] < tokens // 10) != (rng.random() < 0.1))) for mrn, some in rows],
+                                 "mrn string, indices array<int>, hospitalized int")
+
+
+def test_forest_needs_no_room_for_tokens_that_nobody_holds(spark):
+    """One number for each of 4,000 people and 3 million tokens would take 48 GB."""
+    people = made_up_people(spark, 4_000, 3_000_000, 12)
+    forest = fit_forest(people, seed=1, size=3_000_000, trees=3, max_depth=3)
+    held = {i for r in people.select("indices").collect() for i in r.indices}
+    assert forest.split_tokens() and set(forest.split_tokens()) <= held
+    assert forest.transform(people).where("score between 0 and 1").count() == 4_000
+
+
+def test_forest_does_not_depend_on_partitions_or_on_deeper_levels(spark, monkeypatch):
+    from admitrisk.models import shards
+    monkeypatch.setattr(shards, "PEOPLE_PER_SHARD", 300)
+    people = made_up_people(spark, 1_000, 40, 6)
+    deep, low = fit_forest(people.repartition(7), seed=2, size=40, max_depth=5), fit_forest(people.coalesce(1), seed=2, size=40, max_depth=3)
+    for name in ("asked", "people", "gains"):
+        assert np.array_equal(getattr(deep.at_depth(3), name), getattr(low, name))
+    assert sum(low.importances().values()) == pytest.approx(1) and (low.people[:, 0].sum(1) > 900).all()
+    scored = deep.transform(people).toPandas()
+    assert auc(scored["hospitalized"], scored["score"]) > 0.7
+
+
+def test_forest_leaves_hold_the_people_that_reach_them(spark):
+    from admitrisk.models.forest import reached, token_keys
+    asked = np.array([1, 0, -1, -1, -1, -1, -1])  # token 1, and without it token 0
+    keys = token_keys(np.array([0, 1, 1, 2]), np.array([0, 1, 0, 2]), 4, 4)
+    assert reached(keys, 4, 4, asked).tolist() == [4, 2, 3, 3]
