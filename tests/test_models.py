@@ -229,3 +229,11 @@ def test_forest_leaves_hold_the_people_that_reach_them(spark):
     asked = np.array([1, 0, -1, -1, -1, -1, -1])  # token 1, and without it token 0
     keys = token_keys(np.array([0, 1, 1, 2]), np.array([0, 1, 0, 2]), 4, 4)
     assert reached(keys, 4, 4, asked).tolist() == [4, 2, 3, 3]
+
+
+def test_classifiers_are_fitted_at_the_same_time(training, monkeypatch):
+    from threading import Barrier
+    from admitrisk.plans import experiment
+    fit, met = experiment.fit_classifier, Barrier(2, timeout=60)
+    monkeypatch.setattr(experiment, "fit_classifier", lambda *given: met.wait() is None or fit(*given))
+    assert list(validation_scores(training, ["perceptron", "gaussian_nb"])) == ["perceptron", "gaussian_nb"]
