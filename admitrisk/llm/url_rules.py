@@ -7,9 +7,11 @@ become rules, and an inverted index finds the rules that a url may match.
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain, islice, product
 
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
@@ -59,25 +61,48 @@ class MinedRule:
     confidence: float
 
 
+def telling_tokens(known: DataFrame, least: int) -> dict[str, list[str]]:
+    """The tokens of at least ``least`` unwanted urls; those that always occur together are listed under the first of them.
+
+    Tokens of the same urls have the same sums of two hashes over their urls.
+    """
+    sums = [F.sum(F.xxhash64("tokens", F.lit(n)).cast("decimal(38,0)")).alias(f"sum{n}") for n in range(2)]
+    tokens = known.select(F.explode("tokens").alias("token"), "tokens", UNWANTED).groupBy("token").agg(
+        F.count_if(UNWANTED).alias("bad"), *sums).where(F.col("bad") >= least)
+    together = tokens.groupBy("sum0", "sum1").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+    return {row["tokens"][0]: row["tokens"] for row in together.collect()}
+
+
 def mine_rules(labelled: DataFrame, confidence: float = 0.6, support: float = 0.001, least_urls: int = 10,
-               most_tokens: int = 12, most_rules: int = 20_000) -> list[MinedRule]:
+               most_rules: int = 20_000) -> list[MinedRule]:
     """Token combinations that mostly stand for unwanted urls, learned from ``tokens`` and the boolean ``unwanted``.
 
-    A combination must occur in a share of ``support`` of the urls and unwanted in ``least_urls`` at least, and
-    be unwanted in a share of ``confidence``.  One that holds a shorter rule of no less confidence is
-    dropped.  The first ``most_tokens`` tokens of a url are mined, which bounds the combinations; the
+    A combination must be unwanted in a share of ``support`` of the urls and in ``least_urls`` at least, and
+    in a share of ``confidence`` of the urls that have it.  One that holds a shorter rule of no less confidence is
+    dropped.  All tokens of a url are mined.  Of tokens that always occur together one stands for all, since a
+    combination gains nothing by a second: copies of a long url do not multiply the combinations.  The
     ``most_rules`` surest rules are kept.  No labelled urls give no rules; urls with a null label teach nothing.
     """
     known = labelled.where(F.col(UNWANTED).isNotNull())
     urls = known.count()
-    if not urls:
+    least = max(support * urls, least_urls)
+    together = telling_tokens(known, math.ceil(least)) if urls else {}
+    if not together:
         return []
+    first = frozenset(together)
+
+    @F.arrow_udf("array<string>")
+    def telling(rows: pa.Array) -> pa.Array:
+        return pa.array([[token for token in tokens or () if token in first] for tokens in rows.to_pylist()], pa.list_(pa.string()))
+
     mark = F.when(F.col(UNWANTED), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))
-    items = known.select(F.concat(F.slice("tokens", 1, most_tokens), mark).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, max(support, least_urls / urls)), minConfidence=confidence).fit(items)
+    items = known.select(F.concat(telling("tokens"), mark).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, least / urls), minConfidence=confidence).fit(items)
     found = model.associationRules.where(F.col("consequent") == F.array(F.lit(UNWANTED)))
-    found = found.orderBy(F.desc("confidence"), F.size("antecedent"), F.array_sort("antecedent")).limit(most_rules)
-    return without_longer([MinedRule(frozenset(row["antecedent"]), row["confidence"]) for row in found.collect()])
+    found = found.orderBy(F.desc("confidence"), F.size("antecedent"), F.array_sort("antecedent")).limit(most_rules).collect()
+    rules = chain.from_iterable((MinedRule(frozenset(tokens), row["confidence"]) for tokens in product(
+        *[together[token] for token in sorted(row["antecedent"])])) for row in found)
+    return without_longer(list(islice(rules, most_rules)))
 
 
 def without_longer(rules: Sequence[MinedRule]) -> list[MinedRule]:

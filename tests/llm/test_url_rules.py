@@ -56,6 +56,14 @@ def test_mined_rules_equal_a_count_of_all_combinations(spark):
     assert {rule.tokens for rule in got} == shortest == {frozenset("ab"), frozenset("bc")}
 
 
+def test_the_last_tokens_of_a_long_url_are_mined(spark):
+    # Made-up tokens: 40 that all urls share, and behind them the one or two that tell.
+    shared = [f"t{i:02}" for i in range(40)]
+    rows = [([*shared, "y", "z"], True)] * 20 + [(shared, False)] * 60
+    got = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, unwanted boolean"), confidence=0.6)
+    assert {(rule.tokens, rule.confidence) for rule in got} == {(frozenset("y"), 1.0), (frozenset("z"), 1.0)}
+
+
 def test_mined_rules_decide_where_no_listed_one_fits(spark):
     bad, good = "http://bad-{}.example.com/en/", "http://good{}.example.com/en/"
     rows = [(bad.format(f"w{i}"), True) for i in range(40)] + [(good.format(i), False) for i in range(80)]
