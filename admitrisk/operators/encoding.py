@@ -19,7 +19,7 @@ def feature_label_join(features: DataFrame, cohort: DataFrame) -> DataFrame:
     """
     labels = cohort.select("mrn", "portion", F.col("was_hospitalized").alias("hospitalized"),
                            F.col("probability_ip_hosp").alias("baseline_risk"))
-    return features.join(labels, "mrn").withColumn("feature", feature_token("feature_type", "feature_code"))
+    return features.join(labels.hint("shuffle_hash"), "mrn").withColumn("feature", feature_token("feature_type", "feature_code"))
 
 
 def person_sequence(features: DataFrame, cohort: DataFrame | None = None) -> DataFrame:

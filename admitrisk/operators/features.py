@@ -42,14 +42,14 @@ def cohort_event_join(members: DataFrame, events: DataFrame, date_col: str,
     """Events of cohort members dated ``start`` to ``end`` (both included).
 
     ``members`` holds one row per person (the ``mrn`` key), so a semi join keeps
-    each event once.  The date test reaches the event scan; the join is a shuffle
-    join on the person key that adaptive execution splits when one person has a
-    very large share of the events, or a broadcast when the members table is small.
+    each event once.  The date test reaches the event scan.  The members of a partition are
+    kept as a hash table and its events pass by unsorted, so memory grows with people, not with events;
+    adaptive execution splits the join when one person has a very large share of the events.
     """
     ev = events
     if start is not None and end is not None:
         ev = ev.where(F.col(date_col).between(F.lit(start), F.lit(end)))
-    return ev.join(members.select("mrn"), "mrn", "left_semi")
+    return ev.join(members.select("mrn").hint("shuffle_hash"), "mrn", "left_semi")
 
 
 def crosswalk_join(df: DataFrame, lookup: DataFrame, from_col: str, to_col: str, out_col: str) -> DataFrame:
@@ -76,7 +76,7 @@ def complete_cases(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def cohort_attribute_join(members: DataFrame, attributes: DataFrame) -> DataFrame:
     """Every attribute row of a cohort member, with no date test (a person listed twice gives two rows)."""
-    return attributes.join(members.select("mrn"), "mrn", "left_semi")
+    return attributes.join(members.select("mrn").hint("shuffle_hash"), "mrn", "left_semi")
 
 
 def demographic_features(members: DataFrame, demographics: DataFrame, age_on: dt.date) -> DataFrame:

@@ -40,7 +40,7 @@ def monthly_tokens(tables: StudyTables, index_dates: Sequence[dt.date], config:
     later = F.explode(F.transform(F.sequence(F.lit(1), F.lit(config.lookback_months)),
                                   lambda n: F.date_format(F.add_months("month", n), "yyyyMM")))
     events = dated.select(later.alias("index_month"), "mrn", "token").distinct().join(
-        people, ["index_month", "mrn"], "left_semi")
+        people.hint("shuffle_hash"), ["index_month", "mrn"], "left_semi")
     ages = [demographic_features(people.where(F.col("index_month") == month).select("mrn"), tables.demographics,
                                  w.feature_end).select(F.lit(month).alias("index_month"), "mrn", token)
             for month, w in windows.items()]

@@ -273,3 +273,14 @@ def test_positions_of_few_ranges_and_missing_values(spark):
     assert {(r["g"], r["k"], r["position"], r["running"], r["n"]) for r in got} == {
         ("a", 1, 1, 0.0, 2), ("a", 2, 2, 0.5, 2), ("b", 1, 1, 0.25, 1), (None, 9, 1, 1.0, 1)}
     assert ordered_positions(rows.limit(0), ["g"], [F.col("k").asc()], value_col="x").count() == 0
+
+
+def test_events_are_joined_to_people_without_sorting_them(spark):
+    import datetime as dt
+    from admitrisk.operators.features import cohort_event_join
+    day = dt.date(2016, 4, 1)
+    people = spark.createDataFrame([("1",), ("2",)], "mrn string")
+    events = spark.createDataFrame([("1", day), ("1", day), ("3", day), ("2", dt.date(2015, 4, 1))], "mrn string, day date")
+    joined = cohort_event_join(people, events, "day", day, day)
+    assert [tuple(r) for r in joined.collect()] == [("1", day)] * 2
+    assert "Sort" not in joined._jdf.queryExecution().executedPlan().toString()
