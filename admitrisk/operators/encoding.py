@@ -45,10 +45,10 @@ def person_tokens(features: DataFrame, cohort: DataFrame | None = None) -> DataF
     """Distinct (person, token) pairs of cohort members; order and repeats do not matter to a binary encoding.
 
     Pairs are made distinct before the cohort join, so the join moves one row
-    per pair instead of one per feature row.
+    per pair instead of one per feature row.  The cohort is kept as a hash table, so no pair is sorted.
     """
     pairs = features.select("mrn", feature_token("feature_type", "feature_code").alias("token")).distinct()
-    return pairs if cohort is None else pairs.join(cohort.select("mrn"), "mrn", "left_semi")
+    return pairs if cohort is None else pairs.join(cohort.select("mrn").hint("shuffle_hash"), "mrn", "left_semi")
 
 
 def vocabulary(pairs: DataFrame, token_col: str = "token") -> DataFrame:

@@ -55,9 +55,24 @@ def restartable_members(cohort: DataFrame, folder: str, run_key: str) -> DataFra
     return spark.read.parquet(path)
 
 
+# Members whose events one task looks at.
+PEOPLE_PER_TASK = 10_000
+
+
+def dealt_members(members: DataFrame) -> DataFrame:
+    """The members' keys, in more partitions than the session's shuffles have where there are many people.
+
+    The feeds are then dealt out in the same way, so a task reads the events of about ``PEOPLE_PER_TASK`` members
+    however large the study is.
+    """
+    parts = -(-members.count() // PEOPLE_PER_TASK)
+    return members.repartition(parts, "mrn") if parts > int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")) else members
+
+
 def feature_extracts(members: DataFrame, tables: StudyTables, windows: StudyWindows) -> dict[str, DataFrame]:
     """The seven extracts, in table order, for the members' events in the feature window."""
     start, end = windows.feature_start, windows.feature_end
+    members = dealt_members(members.select("mrn"))
     return {
         "agegender": demographic_features(members, tables.demographics, end),
         "rx": pharmacy_features(members, tables.pharmacy, tables.drug_crosswalk, start, end),

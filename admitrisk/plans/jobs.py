@@ -597,7 +597,8 @@ def new_month_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     windows = study_windows(dt.date(2016, 6, 1), DEFAULT.lookback_months, DEFAULT.horizon_months)
     people = materialize(flagged_people(t.risk_snapshot, windows).select("mrn").distinct())
-    scored = study.score(build_features(people, t, windows))
+    # Stored first: dealing people out by score reads them twice.
+    scored = materialize(study.score(build_features(people, t, windows)))
     return ordered_positions(scored, [], [F.col("score").desc(), F.col("mrn").asc()], position_col="rank").select(
         "mrn", "known_tokens", "unknown_tokens", "score", "rank")
 

@@ -6,7 +6,7 @@ import re
 
 from admitrisk.functions.dates import study_windows
 from admitrisk.operators.encoding import multi_hot, person_tokens, vocabulary
-from admitrisk.plans import jobs
+from admitrisk.plans import features, jobs
 from admitrisk.plans.cohort import labelled_candidates
 from admitrisk.sources.tables import StudyTables
 
@@ -57,13 +57,24 @@ def test_feature_window_and_columns_reach_the_feed_scans(spark, sf0001):
 def test_crosswalk_and_vocabulary_lookups_are_broadcast(spark, sf0001):
     text = plan_text(jobs.drug_code_translate(spark, sf0001))
     assert "BroadcastHashJoin" in text and "drug_crosswalk.parquet" in text
-    built, features = jobs._features(spark, sf0001)
-    pairs = person_tokens(features, built.cohort)
+    built, extracted = jobs._features(spark, sf0001)
+    pairs = person_tokens(extracted, built.cohort)
     vocab = vocabulary(pairs)
     joined = plan_text(multi_hot(pairs, vocab, vocab_size=10))
     assert re.search(r"BroadcastHashJoin LeftOuter BuildRight", joined)
 
 
+def test_many_members_are_dealt_to_more_tasks(spark, sf0001, monkeypatch):
+    # A small share stands for a large study; a task must not read more because there are more people.
+    members, tables, windows = jobs._cohort(spark, sf0001).cohort.select("mrn"), StudyTables(spark, sf0001), study_windows(jobs.DEFAULT.index_date)
+    whole = person_tokens(features.build_features(members, tables, windows))
+    monkeypatch.setattr(features, "PEOPLE_PER_TASK", 3)
+    parts = -(-members.count() // 3)
+    dealt = person_tokens(features.build_features(members, tables, windows))
+    assert parts > 8 and "hashpartitioning(mrn" in plan_text(dealt) and f", {parts})" in plan_text(dealt)
+    assert sorted(map(tuple, dealt.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_rolling_windows_reach_the_stay_scan_as_one_range(spark, sf0001):
     scan = scan_of(plan_text(jobs.rolling_cohorts(spark, sf0001)), "admissions")
     assert "GreaterThanOrEqual(admitdt,2016-01-01T00:00)" in scan
