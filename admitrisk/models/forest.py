@@ -28,7 +28,9 @@ PEOPLE, TOKENS = 0, 1
 
 def token_keys(person: np.ndarray, tokens: np.ndarray, people: int, width: int) -> np.ndarray:
     """``person * width + token`` in order; everyone also has the last token, ``width - 1``."""
-    return np.unique(np.concatenate([person * width + tokens, np.arange(1, people + 1) * width - 1]))
+    # Two runs that are nearly in order already, which a stable sort merges.
+    keys = np.sort(np.concatenate([person * width + tokens, np.arange(1, people + 1) * width - 1]), kind="stable")
+    return keys[np.diff(keys, prepend=-1) > 0]
 
 
 def reached(keys: np.ndarray, people: int, width: int, asked: np.ndarray) -> np.ndarray:
@@ -42,7 +44,11 @@ def reached(keys: np.ndarray, people: int, width: int, asked: np.ndarray) -> np.
 
 
 def split_counts(shard: Shard, width: int, seed: int, asked: np.ndarray, drawn: Sequence[np.ndarray]) -> np.ndarray:
-    """Sampled people without and with a stay, for each tree's drawn ``node * width + token`` in order."""
+    """Sampled people without and with a stay, for each tree's drawn ``node * width + token`` in order.
+
+    A tree's people are counted in a table of its open nodes by the tokens that any of them drew.  Its size grows with
+    the root of the vocabulary, as the draws do.
+    """
     people = len(shard.y)
     keys = token_keys(shard.person, shard.tokens, people, width)
     person, token = np.divmod(keys, width)
@@ -51,10 +57,13 @@ def split_counts(shard: Shard, width: int, seed: int, asked: np.ndarray, drawn:
         if not len(wanted):
             continue
         times = np.random.default_rng((seed, PEOPLE, tree, shard.number)).poisson(1, people)
-        here = reached(keys, people, width, asked[tree])[person] * width + token
-        place = np.minimum(np.searchsorted(wanted, here), len(wanted) - 1)
-        met = wanted[place] == here
-        counts.append(np.bincount(2 * place[met] + stay[person[met]], times[person[met]], 2 * len(wanted)))
+        (nodes, row), (tokens, column) = (np.unique(part, return_inverse=True) for part in np.divmod(wanted, width))
+        # People in closed nodes and tokens that no node drew fall into a last row and column, which nobody reads.
+        row_of, column_of = np.full(asked.shape[1], len(nodes)), np.full(width, len(tokens))
+        row_of[nodes], column_of[tokens] = np.arange(len(nodes)), np.arange(len(tokens))
+        first = (row_of[reached(keys, people, width, asked[tree])] * 2 + stay) * (len(tokens) + 1)
+        table = np.bincount(first[person] + column_of[token], times.astype(float)[person], 2 * (len(nodes) + 1) * (len(tokens) + 1))
+        counts.append(table.reshape(-1, 2, len(tokens) + 1)[row, :, column].ravel())
     return np.concatenate(counts).astype(np.int64)
 
 
