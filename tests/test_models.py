@@ -106,6 +106,22 @@ def test_model_gains_never_fall_and_end_at_positive_count(spark, sf001, training
         assert g["num_detected"].iloc[-1] == positives
 
 
+def test_vectors_are_kept_only_for_models_that_read_them(training):
+    from admitrisk.plans.experiment import split_frames
+    for names, kept in ((["random_forest", "linear_svm"], False), (["random_forest", "lda"], True)):
+        frames = split_frames(training, names)
+        assert ["features" in frame.columns for frame in frames] == [kept, kept]
+        [frame.unpersist() for frame in frames]
+
+
+def test_mapped_people_are_spread_over_more_tasks(spark, monkeypatch):
+    from admitrisk.models import kernel_svm
+    people = spark.range(100).repartition(2)
+    assert kernel_svm.spread_people(people).rdd.getNumPartitions() == 2
+    monkeypatch.setattr(kernel_svm, "PEOPLE_PER_TASK", 5)
+    assert kernel_svm.spread_people(people).rdd.getNumPartitions() == 20
+
+
 def test_custom_models_save_and_reload(spark, training):
     from admitrisk.models.discriminant import LinearDiscriminantModel
     from admitrisk.models.kernel_svm import KernelSVMModel
