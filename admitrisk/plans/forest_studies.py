@@ -50,22 +50,23 @@ def _ranking_report(scored: DataFrame, by: str) -> DataFrame:
 def lookback_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and ranking quality of forests that see the last 1, 3 or 6 months of records.
 
-    Each feed is read once, over the longest period, and reduced to distinct tokens per person and month.  Everyone
-    in the training set takes part each time, also people without a token in a period.
+    Each feed is read once, over the longest period, and reduced to the last day on which a person has a token: all
+    periods end on the same day, so that tells which ones hold it.  Everyone in the training set takes part each time,
+    also people without a token in a period.
     """
     periods, tables = (1, 3, 6), StudyTables(spark, data_dir)
     people = jobs._people(spark, data_dir)
     longest = build_features(people.select("mrn"), tables, study_windows(DEFAULT.index_date, max(periods), DEFAULT.horizon_months))
-    # Age and gender have no month: they belong to every period.
-    month = F.when(F.col("feature_type") != "agegender", F.trunc("feature_date", "month"))
-    dated = materialize(longest.select("mrn", month.alias("month"), feature_token("feature_type", "feature_code").alias("token")).distinct())
+    # Age and gender have no day: they belong to every period.
+    day = F.when(F.col("feature_type") == "agegender", F.lit(DEFAULT.index_date)).otherwise(F.col("feature_date"))
+    held_until = materialize(longest.groupBy("mrn", feature_token("feature_type", "feature_code").alias("token")).agg(F.max(day).alias("last")))
+    tokens = materialize(held_until.groupBy("token").agg(F.max("last").alias("last")))
     scored, sizes = [], []
     for months in periods:
-        start = study_windows(DEFAULT.index_date, months, DEFAULT.horizon_months).feature_start
-        pairs = dated.where(F.col("month").isNull() | (F.col("month") >= F.lit(start))).select("mrn", "token").distinct()
-        vocab = materialize(vocabulary(pairs))
+        within = F.col("last") >= F.lit(study_windows(DEFAULT.index_date, months, DEFAULT.horizon_months).feature_start)
+        vocab = materialize(vocabulary(tokens.where(within)))
         sizes.append((months, size := vocab.count()))
-        held = people.join(multi_hot(pairs, vocab, size), "mrn", "left")
+        held = people.join(multi_hot(held_until.where(within).select("mrn", "token"), vocab, size), "mrn", "left")
         encoded = materialize(held.withColumn("indices", F.coalesce("indices", F.array().cast("array<int>"))))
         forest = fit_forest(development_rows(encoded), seed=1, size=size, **FOREST)
         scored.append(forest.transform(validation_rows(encoded)).select(
