@@ -21,6 +21,7 @@ from admitrisk.models.classifiers import fit_forest
 from admitrisk.operators.encoding import (
     development_rows,
     multi_hot,
+    person_tokens,
     validation_rows,
     vocabulary,
 )
@@ -30,7 +31,7 @@ from admitrisk.plans import jobs
 from admitrisk.plans.cohort import flagged_people
 from admitrisk.plans.features import build_features
 from admitrisk.plans.saved_study import save_model_version
-from admitrisk.plans.training import build_training_set
+from admitrisk.plans.training import encode_people
 from admitrisk.sources.tables import StudyTables
 from admitrisk.sources.versions import table_replace
 from admitrisk.workspace import keyed_folder, materialize
@@ -112,7 +113,7 @@ def score_reasons(spark: SparkSession, data_dir: str, most: int = 5) -> DataFram
     tables = StudyTables(spark, data_dir)
     windows = study_windows(dt.date(2016, 6, 1), DEFAULT.lookback_months, DEFAULT.horizon_months)
     people = materialize(flagged_people(tables.risk_snapshot, windows).select("mrn").distinct())
-    encoded = study.encoded(build_features(people, tables, windows)).select("mrn", "indices")
+    encoded = study.encoded(person_tokens(build_features(people, tables, windows))).select("mrn", "indices")
     whole = materialize(study.model.transform(encoded).select("mrn", "indices", "score"))
     asked = F.array_intersect("indices", F.array(*map(F.lit, study.model.split_tokens())).cast("array<int>"))
     without = whole.select("mrn", F.col("score").alias("whole"), "indices", F.explode(asked).alias("idx")).withColumn(
@@ -173,15 +174,15 @@ def model_refresh(spark: SparkSession, data_dir: str, index_date: dt.date = dt.d
     study = jobs._saved_study(spark, data_dir)
     trained = development_rows(jobs._cohort(spark, data_dir).cohort).select("mrn")
     built, features = jobs._features(spark, data_dir, replace(DEFAULT, index_date=index_date))
-    features = materialize(features)
-    training = build_training_set(features, built.cohort)
+    tokens = materialize(person_tokens(features, built.cohort))
+    training = encode_people(tokens, built.cohort)
     forest = fit_forest(development_rows(training.data), seed=1, size=training.size, **FOREST)
     folder = keyed_folder(spark, "refreshed_study", data_dir, index_date.isoformat())
     save_model_version(training, forest, f"{folder}/study")
 
     test = materialize(validation_rows(training.data).join(trained, "mrn", "left_anti").select("mrn", "hospitalized", "indices"))
     refitted = forest.transform(test).select("mrn", "score")
-    saved = study.score(features.join(test.select("mrn"), "mrn", "left_semi")).select("mrn", "score")
+    saved = study.score_tokens(tokens.join(test.select("mrn"), "mrn", "left_semi")).select("mrn", "score")
     scored = materialize(reduce(DataFrame.unionByName, [
         test.select("mrn", "hospitalized").join(scores, "mrn").select("mrn", "hospitalized", F.lit(name).alias("model"), F.col("score").alias("prediction"))
         for name, scores in (("refitted", refitted), ("saved", saved))]))

@@ -28,13 +28,17 @@ class SavedStudy:
         Nothing is fitted.  Tokens outside the vocabulary are ignored; a person who has no others is
         scored as one without tokens.
         """
+        return self.score_tokens(person_tokens(features))
+
+    def score_tokens(self, pairs: DataFrame) -> DataFrame:
+        """The same from distinct ``mrn`` and ``token``."""
         known = F.size("indices")
-        return self.model.transform(self.encoded(features)).select(
+        return self.model.transform(self.encoded(pairs)).select(
             "mrn", known.alias("known_tokens"), (F.col("n_held") - known).cast("int").alias("unknown_tokens"), "score")
 
-    def encoded(self, features: DataFrame) -> DataFrame:
-        """The numbers of each person's known tokens, and how many tokens there are."""
-        return multi_hot(person_tokens(features), self.vocab, vocab_size=self.model.n_features)
+    def encoded(self, pairs: DataFrame) -> DataFrame:
+        """The numbers of each person's known tokens, and how many tokens there are, from distinct ``mrn`` and ``token``."""
+        return multi_hot(pairs, self.vocab, vocab_size=self.model.n_features)
 
 
 def save_study(training: TrainingSet, folder: str, config: StudyConfig = StudyConfig()) -> TokenForestModel:

@@ -57,6 +57,11 @@ def build_training_set(features: DataFrame, cohort: DataFrame, vocabulary_from:
         pairs = materialize(grams.distinct())
     else:
         pairs = materialize(person_tokens(features, cohort))
+    return encode_people(pairs, cohort, vocabulary_from, min_people)
+
+
+def encode_people(pairs: DataFrame, cohort: DataFrame, vocabulary_from: str = "all", min_people: int = 1) -> TrainingSet:
+    """The training set of :func:`build_training_set` from distinct ``mrn`` and ``token`` of cohort members, stored already."""
     fit_pairs = pairs
     if vocabulary_from == "development":
         fit_pairs = pairs.join(development_rows(cohort).select("mrn"), "mrn", "left_semi")
