@@ -667,20 +667,23 @@ def data_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     Everyone in the training set takes part each time, also people without a token of the source.
     """
     from admitrisk.models.classifiers import fit_forest
+    from admitrisk.plans.experiment import side_by_side
     _, training = _training(spark, data_dir)
     data, ranges = training.data.drop("features"), type_ranges(training.vocab)
     claims, clinical = ("rx", "dx", "px"), ("lab", "bmi", "bp")
-    scored, sizes = [], []
-    for source, types in (("claims", claims), ("clinical", clinical), ("combined", claims + clinical)):
-        held = [ranges[t] for t in ("agegender", *types) if t in ranges]
-        sizes.append((source, size := sum(last - first + 1 for first, last in held)))
-        encoded = data.withColumn("indices", renumbered(F.col("indices"), held))
-        forest = fit_forest(development_rows(encoded), seed=1, size=size, trees=DEFAULT.forest_trees, max_depth=DEFAULT.forest_max_depth)
-        scored.append(forest.transform(validation_rows(encoded)).select(
-            "mrn", "hospitalized", F.lit(source).alias("source"), F.col("score").alias("prediction")))
-    long = materialize(reduce(DataFrame.unionByName, scored))
+    held = {source: [ranges[t] for t in ("agegender", *types) if t in ranges]
+            for source, types in (("claims", claims), ("clinical", clinical), ("combined", claims + clinical))}
+    sizes = {source: sum(last - first + 1 for first, last in some) for source, some in held.items()}
+
+    def scored(source: str) -> DataFrame:
+        encoded = data.withColumn("indices", renumbered(F.col("indices"), held[source]))
+        forest = fit_forest(development_rows(encoded), seed=1, size=sizes[source], trees=DEFAULT.forest_trees, max_depth=DEFAULT.forest_max_depth)
+        return forest.transform(validation_rows(encoded)).select(
+            "mrn", "hospitalized", F.lit(source).alias("source"), F.col("score").alias("prediction"))
+
+    long = materialize(reduce(DataFrame.unionByName, side_by_side(spark, list(held), scored).values()))
     people = long.groupBy("source").agg(F.count(F.lit(1)).alias("test_n"))
-    return (spark.createDataFrame(sizes, "source string, n_tokens int").join(people, "source", "left")
+    return (spark.createDataFrame(list(sizes.items()), "source string, n_tokens int").join(people, "source", "left")
             .join(top_k_precision(long, DEFAULT.top_k, by=["source"]), "source", "left")
             .join(ranking_auc(long, by="source"), "source", "left").fillna(0, ["test_n", "k_used", "detected"])
             .select("source", "n_tokens", "test_n", "k_used", "detected", "precision", "auc"))

@@ -78,6 +78,14 @@ def test_sources_are_compared_on_the_same_people(spark, sf001):
     assert all(0 <= r.auc <= 1 for r in rows.values())
 
 
+def test_forests_of_all_sources_are_fitted_at_the_same_time(spark, sf0001, monkeypatch):
+    from threading import Barrier
+    from admitrisk.models import classifiers
+    fit, met = classifiers.fit_forest, Barrier(3, timeout=60)
+    monkeypatch.setattr(classifiers, "fit_forest", lambda *given, **more: met.wait() >= 0 and fit(*given, **more))
+    assert jobs.data_source_comparison(spark, sf0001).count() == 3
+
+
 def test_curve_summary_covers_every_scorer(spark, sf001):
     examined = jobs.gains_describe(spark, sf001).where("column_name = 'num_examined'").first()
     assert examined["min"] == 1 and examined["count"] == 6 * examined["max"]
