@@ -153,6 +153,41 @@ def test_fourier_map_is_the_same_with_and_without_the_row_cache():
     assert np.array_equal(np.vstack(cached), np.vstack(uncached))
 
 
+def test_fourier_map_adds_one_person_at_a_time():
+    """The rows of all 100 people together would take 51 MB; a person's take half a megabyte."""
+    import tracemalloc
+    import pandas as pd
+    from admitrisk.models.kernel_svm import ProjectionCache, fourier_features, phases, projection_rows
+    indices = pd.Series([list(range(i, 1_000 + i)) for i in range(100)] + [[]])
+    cache = ProjectionCache(4, 64, 0.002)
+    cache.rows(np.arange(1_100))
+    tracemalloc.start()
+    try:
+        mapped = np.vstack(fourier_features(indices, 4, 64, 0.002, cache=cache))
+        assert tracemalloc.get_traced_memory()[1] < 20e6
+    finally:
+        tracemalloc.stop()
+    sums = [projection_rows(4, np.array(held, np.int64), 64, 0.002).sum(0) for held in indices]
+    assert np.allclose(mapped, np.sqrt(2 / 64) * np.cos(np.array(sums) + phases(4, 64)), atol=1e-12)
+
+
+def test_tasks_of_a_process_share_the_projection(spark, tmp_path, monkeypatch):
+    """Sixty-four tasks on the session's eight cores derive the rows once for each process."""
+    from admitrisk.models import kernel_svm
+    derive, seen = kernel_svm.projection_rows, str(tmp_path / "derived")
+
+    def noted(*given):
+        with open(seen, "a") as file:
+            file.write("x")
+        return derive(*given)
+
+    monkeypatch.setattr(kernel_svm, "projection_rows", noted)
+    people = spark.range(640).repartition(64).select(F.array(F.lit(1), F.lit(2)).alias("indices"))
+    mapped = people.select(kernel_svm._features_column(people, "indices", 1, 8, 0.1).alias("z"))
+    assert len({tuple(r.z) for r in mapped.collect()}) == 1
+    assert len(open(seen).read()) < 64
+
+
 @pytest.mark.parametrize("people_per_shard", [20_000, 100])
 def test_linear_models_do_not_depend_on_partitions(training, monkeypatch, people_per_shard):
     from admitrisk.models import LinearSVM, Perceptron, shards
