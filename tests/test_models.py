@@ -171,6 +171,22 @@ def test_fourier_map_adds_one_person_at_a_time():
     assert np.allclose(mapped, np.sqrt(2 / 64) * np.cos(np.array(sums) + phases(4, 64)), atol=1e-12)
 
 
+def test_fourier_map_reads_arrow_arrays():
+    import pyarrow as pa
+    from admitrisk.models.kernel_svm import fourier_features, phases, projection_rows
+    people = [[9], [1, 4, 7], None, [], [4], [2, 3]]
+    mapped = fourier_features(pa.array(people, pa.list_(pa.int32()))[1:], 4, 16, 0.1, chunk=2)
+    sums = [projection_rows(4, np.array(held or [], np.int64), 16, 0.1).sum(0) for held in people[1:]]
+    assert np.allclose(mapped, np.sqrt(2 / 16) * np.cos(np.array(sums) + phases(4, 16)), atol=1e-12)
+
+
+def test_people_in_few_partitions_are_spread_whatever_the_session_shuffles_into(spark, monkeypatch):
+    from admitrisk.models import kernel_svm
+    monkeypatch.setattr(kernel_svm, "PEOPLE_PER_TASK", 20)
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) > 5
+    assert kernel_svm.spread_people(spark.range(0, 100, 1, 2)).rdd.getNumPartitions() == 5
+
+
 def test_tasks_of_a_process_share_the_projection(spark, tmp_path, monkeypatch):
     """Sixty-four tasks on the session's eight cores derive the rows once for each process."""
     from admitrisk.models import kernel_svm
